@@ -161,7 +161,7 @@ def numeric_input(text: Column) -> Column:
     """Feature text to double; booleans map to 1/0; anything else is NULL."""
     t = F.lower(F.trim(text))
     return (F.when(t == "true", F.lit(1.0)).when(t == "false", F.lit(0.0))
-            .otherwise(F.try_cast(t, "double")))
+            .otherwise(t.try_cast("double")))
 
 
 def score_requests(requests: DataFrame, spec: LinearSpec, features: Column,
