@@ -49,10 +49,15 @@ def student_t_cdf(t: float, df: float) -> float:
 
 
 def student_t_quantile(p: float, df: float) -> float:
-    """Inverse of the Student t distribution function (bisection)."""
+    """Inverse of the Student t distribution function (bisection on the
+    upper half; the lower half follows by symmetry)."""
     if not 0.0 < p < 1.0:
         raise ValueError("p must lie in (0, 1)")
-    lo, hi = -1e6, 1e6
+    if p == 0.5:
+        return 0.0
+    if p < 0.5:
+        return -student_t_quantile(1.0 - p, df)
+    lo, hi = 0.0, 1e6
     for _ in range(200):
         mid = (lo + hi) / 2.0
         if student_t_cdf(mid, df) < p:

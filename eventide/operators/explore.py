@@ -101,11 +101,14 @@ def grid_counts(df: DataFrame, x: str, y: str, y_bin: Column, x_bin: Column | No
 
 def correlation_matrix(df: DataFrame, cols: list[str], out: str = "r", signed_root: bool = True) -> DataFrame:
     """Pearson correlation of every ordered pair over the given rows (X7);
-    NULL when a column is constant. Computed in one aggregate."""
+    NULL when a column is constant (min = max, decided exactly rather than
+    from a rounded deviation). Computed in one aggregate."""
     aggs = []
     for a, b in itertools.combinations_with_replacement(range(len(cols)), 2):
         ca, cb = _d(cols[a]), _d(cols[b])
-        aggs.append(F.try_divide(F.covar_samp(ca, cb), F.stddev_samp(ca) * F.stddev_samp(cb)).alias(f"c{a}_{b}"))
+        constant = (F.min(ca) == F.max(ca)) | (F.min(cb) == F.max(cb))
+        r = F.try_divide(F.covar_samp(ca, cb), F.stddev_samp(ca) * F.stddev_samp(cb))
+        aggs.append(F.when(~constant, r).alias(f"c{a}_{b}"))
     wide = df.agg(*aggs)
     cells = []
     for a in range(len(cols)):
@@ -114,7 +117,7 @@ def correlation_matrix(df: DataFrame, cols: list[str], out: str = "r", signed_ro
             r = F.col(f"c{i}_{j}")
             if a == b:
                 r = F.when(r.isNotNull(), F.lit(1.0))
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
             fields = [F.lit(cols[a]).alias("x"), F.lit(cols[b]).alias("y"), r.alias(out)]
             if signed_root:
                 fields.append((F.signum(r) * F.sqrt(F.abs(r))).alias("signed_root"))

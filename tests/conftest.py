@@ -26,3 +26,13 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Write small frames as ``<name>.parquet`` in a fresh folder; returns the folder."""
+    def make(**frames):
+        for name, df in frames.items():
+            df.write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+        return str(tmp_path)
+    return make
