@@ -350,10 +350,12 @@ def _train_test(rows, key="birth_id", modulus=10):
     return rows.where(F.pmod(key, F.lit(modulus)) != 0), rows.where(F.pmod(key, F.lit(modulus)) == 0)
 
 
-def twins_forest(spark, folder, trees=50):
+def twins_forest(spark, folder, trees=200):
+    """Forest of unpruned-depth trees (MLlib's maximum depth); leaves keep at
+    least 20 rows so the rare positive class gets graded probabilities."""
     train, test = _train_test(_forest_rows(spark, folder))
     model = M.forest_pipeline(FOREST_FEATURES, "label", "classifier", trees=trees, depth=30,
-                              minInstancesPerNode=1, featureSubsetStrategy="sqrt").fit(train)
+                              minInstancesPerNode=20, featureSubsetStrategy="sqrt").fit(train)
     return M.probability_of_one(model.transform(test)).select("birth_id", "probability")
 
 
