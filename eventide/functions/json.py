@@ -18,6 +18,15 @@ def utf8_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+def parsed_once(payload: Column) -> Column:
+    """Generator yielding ``text`` and ``doc`` (the parsed Variant) once per
+    row. Filters and projections downstream refer to these outputs instead
+    of re-deriving them, so the optimizer cannot copy the parse into every
+    expression that reads a field."""
+    text = utf8_text(payload)
+    return F.inline(F.array(F.struct(text.alias("text"), parse(text).alias("doc"))))
+
+
 def is_utf8(payload: Column) -> Column:
     return F.is_valid_utf8(payload.cast("string"))
 

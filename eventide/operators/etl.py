@@ -37,8 +37,7 @@ def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     (NULL for valid messages, else 'not_json' or 'missing_envelope'),
     ``eventType`` and ``eventVersion``."""
     p = F.col(payload)
-    text = J.utf8_text(p)
-    parsed = messages.withColumn("text", text).withColumn("doc", J.parse(F.col("text")))
+    parsed = messages.select("*", J.parsed_once(p))
     doc = F.col("doc")
     event_type = J.string_field(doc, "eventType")
     event_version = J.string_field(doc, "eventVersion")

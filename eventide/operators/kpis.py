@@ -21,8 +21,7 @@ def event_fields(valid: DataFrame) -> DataFrame:
     """Typed tracking fields read once from each valid message's Variant."""
     doc = F.col("doc")
     seq_ok = J.json_type(doc, "seq").isin(*INTEGER_TYPES)
-    return valid.select(
-        "msg_id", "publish_time", "eventType", "eventVersion", F.col("text").alias("message"),
+    fields = F.struct(
         J.text_field(doc, "userID").alias("userID"),
         J.bool_is_true(doc, "isTest").alias("is_test"),
         J.string_field(doc, "clientTime").alias("clientTime"),
@@ -31,8 +30,11 @@ def event_fields(valid: DataFrame) -> DataFrame:
         J.string_field(doc, "clientID").alias("clientID"),
         F.when(seq_ok, J.number_field(doc, "seq", "bigint")).alias("seq"),
         J.number_field(doc, "revenue", "decimal(38,10)").alias("revenue"),
-        F.col("attributes").getItem("region").alias("region"),
-        "doc")
+        F.col("attributes").getItem("region").alias("region"))
+    # produced by a generator so filters on these fields reuse them instead
+    # of re-extracting every field from the Variant
+    return valid.select("msg_id", "publish_time", "eventType", "eventVersion", F.col("text").alias("message"),
+                        "doc", F.inline(F.array(fields)))
 
 
 def usable_events(fields: DataFrame) -> DataFrame:
