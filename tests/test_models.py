@@ -121,3 +121,34 @@ def test_playoff_classifier_is_not_leaking(spark, sf001):
     scored = hockey.playoff_game_classifier(spark, sf001).join(f.select("game_id", "label"), "game_id")
     assert scored.count() > 0
     assert all(0.0 <= r["probability"] <= 1.0 for r in scored.collect())
+
+
+def test_log_error_fit_reaches_a_local_minimum(spark, sf001):
+    out = listings.price_log_error_fit(spark, sf001).collect()
+    b = np.array([{r["feature"]: r["b"] for r in out}[f] for f in listings.FEATURES])
+    sse = out[0]["sse"]
+    d = listings.complete(spark, sf001).where(F.col("target") > 0).select(*listings.FEATURES, "target").toPandas()
+    x, y = d[listings.FEATURES].to_numpy(float), np.log(d["target"].to_numpy(float))
+
+    def objective(c):
+        z = x @ c
+        ok = z > 0
+        return float(((y[ok] - np.log(z[ok])) ** 2).sum()), int(ok.sum())
+
+    cur, n0 = objective(b)
+    assert cur == pytest.approx(sse, rel=1e-9)
+    mu = 1e-3
+    for _ in range(2000):  # a careful local solver continuing from the job's answer
+        z = x @ b
+        ok = z > 0
+        j, r = x[ok] / z[ok, None], y[ok] - np.log(z[ok])
+        h, g = j.T @ j, j.T @ r
+        step = np.linalg.solve(h + mu * np.diag(np.diag(h) + 1e-12), g)
+        s2, n2 = objective(b + step)
+        if n2 >= n0 and s2 < cur:
+            b, cur, mu = b + step, s2, max(mu / 3, 1e-15)
+        else:
+            mu *= 4
+            if mu > 1e14:
+                break
+    assert sse <= cur * 1.001
