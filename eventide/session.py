@@ -72,21 +72,25 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared work root and read it back.
+
+    Later steps then start from files that every executor sees, so a lost
+    executor never makes Spark repeat the work before this point."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files``
-    would): zip it once into the work folder and add it to the context."""
+    would). The zip lies on the driver's own disk; ``addPyFile`` sends it to
+    the executors, so the shared folder may be in any store."""
     sc = spark.sparkContext
     if getattr(sc, "_eventide_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_root(spark), "pyfiles", f"eventide-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="eventide-py-"), f"eventide-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
