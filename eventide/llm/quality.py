@@ -122,8 +122,8 @@ def language_references(features: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
-                  max_char_distance: float = 0.2, max_word_distance: float = 0.6,
-                  word_guard: int = 60) -> DataFrame:
+                  max_char_distance: float = 0.2, max_word_distance: float = 0.21,
+                  word_guard: int = 150) -> DataFrame:
     """Counts and verdict for every document.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
