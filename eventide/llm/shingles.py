@@ -26,13 +26,19 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word (a run without ASCII white space), A-Z lower-cased."""
+    return words_and_endings(text)[0]
+
+
+def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and its last two bytes as a number."""
     raw = np.frombuffer((text or "").encode().lower(), np.uint8)  # bytes.lower changes A-Z only
     inside = np.concatenate(([False], ~SPACE[raw], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     # Karp-Rabin: the difference of two prefix sums, scaled back to the word's start.
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * powers(PRIME, len(raw)), dtype=np.uint64)))
-    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(raw))[starts])
+    endings = raw[ends - 1].astype(np.int64) * 256 + np.where(ends - starts > 1, raw[ends - 2], 0)
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(raw))[starts]), endings
 
 
 def shingle_hashes(words: np.ndarray, width: int = 5) -> np.ndarray:
