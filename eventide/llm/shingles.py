@@ -17,11 +17,17 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(29)
 
 
+_powers: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """base**0 to base**(n - 1) modulo 2**64; the longest list so far is kept."""
+    known = _powers.get(int(base))
+    if known is None or len(known) < n:
+        known = np.full(max(n, 1 << 16), base, np.uint64)
+        known[0] = 1
+        _powers[int(base)] = known = np.cumprod(known, dtype=np.uint64)
+    return known[:n]
 
 
 def word_hashes(text: str | None) -> np.ndarray:

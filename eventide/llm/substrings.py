@@ -54,6 +54,14 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return at, runs[at].view(np.int64), around.view(np.int64)
 
 
+def merged(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of spans given in ascending order."""
+    if not len(begin):
+        return begin, end
+    apart = np.flatnonzero(begin[1:] > end[:-1])
+    return begin[np.append(0, apart + 1)], end[np.append(apart, len(end) - 1)]
+
+
 def trie_order(rows: list[int], texts: list[bytes]) -> list[int]:
     """``rows`` in the order of their texts (of equal length), by a blind trie.
 
@@ -164,16 +172,25 @@ def remove_repeats(docs: DataFrame, length: int = 200, block: int = 512) -> Data
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            parts = []
             for row, text in zip(batch["id"], batch["text"]):
                 raw = np.frombuffer((text or "").encode(), np.uint8)
                 at, run, around = anchors(raw, length)
-                # Equal surroundings within a document are found again at the end.
-                first = np.sort(np.unique(np.column_stack((run, around)), axis=0, return_index=True)[1]) if len(at) else at
-                yield pd.DataFrame({"run": run[first], "around": around[first], "id": row, "at": at[first],
-                                    "low": np.maximum(at[first] - (length - ANCHOR), 0), "high": np.minimum(at[first] + length, len(raw))})
-
-    found = texts.select("id", "text").mapInPandas(places, "run long, around long, id long, at long, low long, high long")
-    often = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+                if len(at):
+                    low, high = np.maximum(at - (length - ANCHOR), 0), np.minimum(at + length, len(raw))
+                    _, first, kind, count = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
+                    # Equal surroundings within a document: one stays, and run 0 marks what they cover.
+                    again = count[kind] > 1
+                    begin, end = merged(low[again], high[again])
+                    none = np.zeros(len(begin), np.int64)
+                    parts.append((np.append(run[first], none), np.append(around[first], none), np.full(len(first) + len(none), row),
+                                  np.append(at[first], begin), np.append(low[first], begin), np.append(high[first], end)))
+            if parts:
+                yield pd.DataFrame(dict(zip(("run", "around", "id", "at", "low", "high"), map(np.concatenate, zip(*parts)))))
+
+    found = cut_lineage(texts.select("id", "text").mapInPandas(
+        places, "run long, around long, id long, at int, low int, high int"), "anchors")
+    often = found.where("run <> 0").groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
     shared = cut_lineage(found.join(often, "run"), "shared-anchors")
     classes = shared.groupBy("run", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first"))
     whole = shared.join(classes.where("n > 1").select("run", "around"), ["run", "around"]).select(
@@ -193,19 +210,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, block: int = 512) -> Data
     partial = (in_blocks(suffixes, "run", "kinds", block, to_sort.count() // 5_000)
                .select("bucket", "task", "id", "at", "before", "after")
                .groupBy("bucket").applyInPandas(shared_spans(length), "id long, begin long, end long"))
-    spans = whole.union(partial).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    within = found.where("run = 0").select("id", "low", "high")
+    spans = whole.union(partial).union(within).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for doc_id, text, known in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 raw = np.frombuffer((text or "").encode(), np.uint8)
-                at, _, around = anchors(raw, length)
-                _, kind, count = np.unique(around, return_inverse=True, return_counts=True)
-                again = at[count[kind] > 1] if len(at) else at
                 edge = np.zeros(len(raw) + 1, np.int64)
-                np.add.at(edge, np.maximum(again - (length - ANCHOR), 0), 1)
-                np.add.at(edge, np.minimum(again + length, len(raw)), -1)
                 for span in known if known is not None else ():
                     edge[span["begin"]] += 1
                     edge[span["end"]] -= 1
