@@ -133,8 +133,9 @@ def request_features(body: Column, query_string: Column, attributes: Column | No
     from_body = F.map_from_arrays(
         F.array(*[F.lit(n) for n in names]),
         F.array(*[_body_value(doc, n, aliases) for n in names]))
-    qs = F.str_to_map(query_string, F.lit("&"), F.lit("="))
-    qs = _alias_map(qs, aliases)
+    qs = F.map_from_arrays(
+        F.array(*[F.lit(n) for n in names]),
+        F.array(*[_query_value(query_string, n, aliases) for n in names]))
     out = F.when(body_ok, from_body).when(query_string.isNotNull(), qs)
     if attributes is not None:
         out = out.when(attributes.isNotNull(), _alias_map(attributes, aliases))
@@ -147,6 +148,15 @@ def _body_value(doc: Column, name: str, aliases: dict[str, str] | None) -> Colum
     return F.coalesce(*vals) if len(vals) > 1 else vals[0]
 
 
+def _query_value(query_string: Column, name: str, aliases: dict[str, str] | None) -> Column:
+    """The first value of a key; a repeated key is not an error."""
+    def first(key: str) -> Column:
+        pairs = F.filter(F.split(query_string, "&"), lambda x: x.startswith(key + "="))
+        return F.substr(F.get(pairs, F.lit(0)), F.lit(len(key) + 2))
+
+    return F.coalesce(*[first(k) for k in [name] + [a for a, target in (aliases or {}).items() if target == name]])
+
+
 def _alias_map(m: Column, aliases: dict[str, str] | None) -> Column:
     if not aliases:
         return m
@@ -157,18 +167,25 @@ def _alias_map(m: Column, aliases: dict[str, str] | None) -> Column:
     return m
 
 
-def numeric_input(text: Column) -> Column:
-    """Feature text to double; booleans map to 1/0; anything else is NULL."""
-    t = F.lower(F.trim(text))
-    return (F.when(t == "true", F.lit(1.0)).when(t == "false", F.lit(0.0))
-            .otherwise(t.try_cast("double")))
+TRUTH_INPUTS = {"mother_married"}  # may come as true or false
+
+
+def numeric_input(text: Column, truth: bool = False) -> Column:
+    """Finite decimal text to double, and true/false to 1/0 where ``truth`` is
+    allowed; anything else (Infinity, 2000d, hexadecimal) is NULL."""
+    t = F.trim(text)
+    number = F.when(t.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+    number = F.when(F.abs(number) < float("inf"), number)
+    if not truth:
+        return number
+    return F.when(F.lower(t) == "true", F.lit(1.0)).when(F.lower(t) == "false", F.lit(0.0)).otherwise(number)
 
 
 def score_requests(requests: DataFrame, spec: LinearSpec, features: Column,
                    binary: set[str] | None = None, key: str = "request_id") -> DataFrame:
     """``(key, prediction, success)`` per request. success is false when an
     input is missing or not a number (or not 0/1 for ``binary`` inputs)."""
-    vals = {n: numeric_input(features.getItem(n)) for n in spec.inputs}
+    vals = {n: numeric_input(features.getItem(n), truth=n in TRUTH_INPUTS) for n in spec.inputs}
     ok = F.lit(True)
     for n, v in vals.items():
         good = v.isNotNull() & ~F.isnan(v)

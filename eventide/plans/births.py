@@ -154,7 +154,7 @@ def twin_information_gain(spark, folder):
                                                          F.max("weight_pounds").alias("hi"))
     b = b.crossJoin(F.broadcast(w))  # one-row frame
     width = (F.col("hi") - F.col("lo")) / 10.0
-    weight_bin = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
+    weight_bin = F.when(F.col("weight_pounds").isNull(), F.lit(None)).when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("weight_pounds") - F.col("lo")) / width) + 1, F.lit(10)))
     features = {"weight_pounds": weight_bin, "gestation_weeks": F.col("gestation_weeks"),
                 "mother_age": F.col("mother_age"), "apgar_5min": F.col("apgar_5min"),

@@ -14,7 +14,7 @@ from eventide.operators import models as M
 from eventide.operators import prep as P
 from eventide.session import new_run_folder, use_utc
 from eventide.sources.sinks import write_csv, write_parquet
-from eventide.sources.tables import read_csv, read_table
+from eventide.sources.tables import read_csv, read_table, query
 
 SKATER_FEATURES = ["shots", "hits", "assists", "penaltyMinutes", "timeOnIce", "takeaways"]
 
@@ -133,3 +133,19 @@ def playoff_game_classifier(spark, folder):
     model = M.fit_logistic(train, "label", PLAY_FEATURES, reg=0.01, l1=0.0, standardize=True)
     scored = model.transform(M.assemble(test, PLAY_FEATURES))
     return M.probability_of_one(scored).select("game_id", "probability")
+
+
+SEASON_STANDINGS = """
+WITH sides AS (
+  SELECT season, home_team_id AS team_id, home_goals AS goals, away_goals AS against FROM games WHERE type = 'R'
+  UNION ALL
+  SELECT season, away_team_id, away_goals, home_goals FROM games WHERE type = 'R')
+SELECT season, team_id, COUNT(*) AS played, SUM(CASE WHEN goals > against THEN 1 ELSE 0 END) AS wins,
+       SUM(goals) AS goals_for, SUM(against) AS goals_against
+FROM sides GROUP BY season, team_id
+"""
+
+
+def season_standings(spark, folder):
+    """Regular-season standings of the teams, as SQL over named tables."""
+    return query(spark, SEASON_STANDINGS, games=read_table(spark, folder, "games"))

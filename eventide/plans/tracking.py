@@ -68,7 +68,8 @@ def ingest_tracking_stream(spark, folder):
 def quarantine_bad_messages(spark, folder):
     use_utc(spark)
     paths = _ingest(spark, folder, ("rejects",))
-    return spark.read.parquet(paths.rejects).select("msg_id", "publish_time", "reason", "payload_text")
+    rejects = spark.read.schema("msg_id string, publish_time timestamp, reason string, payload_text string")
+    return rejects.parquet(paths.rejects).select("msg_id", "publish_time", "reason", "payload_text")
 
 
 def tag_messages(spark, folder):
@@ -126,6 +127,9 @@ def _dau_logins(raw):
     return logins.where(~F.col("isTest") & F.col("userID").isNotNull())
 
 
+DAU_SCHEMA = "deviceType string, DAU long, Date date"  # declared, so that a report without rows reads as empty
+
+
 def _dau(logins):
     return K.daily_active_users(logins, F.to_date(F.substring("server_time", 1, 10)),
                                 K.platform(F.col("deviceType")))
@@ -135,7 +139,7 @@ def daily_active_users(spark, folder):
     """Cooked DAU report, written partitioned by day and read back."""
     path = os.path.join(new_run_folder(spark, "dau"), "dau")
     _dau(_dau_logins(raw_events(spark, folder))).write.partitionBy("Date").parquet(path)
-    return spark.read.parquet(path).select("Date", "deviceType", "DAU")
+    return spark.read.schema(DAU_SCHEMA).parquet(path).select("Date", "deviceType", "DAU")
 
 
 def refresh_cooked(all_logins: DataFrame, new_logins: DataFrame, path: str) -> int:
@@ -161,7 +165,7 @@ def refresh_daily_dau(spark, folder, cutoff="2026-03-20 00:00:00"):
     arrived = _dau_logins(raw.where(F.col("_pub") >= F.lit(cutoff)))
     refresh_cooked(everything, arrived, path)
     refresh_cooked(everything, arrived.limit(0), path)  # nothing new: a no-op
-    return spark.read.parquet(path).select("Date", "deviceType", "DAU")
+    return spark.read.schema(DAU_SCHEMA).parquet(path).select("Date", "deviceType", "DAU")
 
 
 # ---- product KPIs ----

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from eventide.operators.scoring import LinearSpec, numeric_input, linear_score
+from eventide.operators.scoring import TRUTH_INPUTS, LinearSpec, linear_score, numeric_input
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),
@@ -35,7 +35,7 @@ def score_attribute_messages(requests: DataFrame, spec: LinearSpec, aliases: dic
         for src, dst in (aliases or {}).items():
             if dst == n:
                 raw = F.coalesce(raw, attrs.getItem(src))
-        vals[n] = numeric_input(raw)
+        vals[n] = numeric_input(raw, truth=n in TRUTH_INPUTS)
     ok = F.lit(True)
     for v in vals.values():
         ok = ok & F.coalesce(v.isNotNull() & ~F.isnan(v), F.lit(False))

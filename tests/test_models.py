@@ -111,7 +111,7 @@ def test_batch_owner_scores_match_model(spark, sf001):
 
 def test_k_medoids_assigns_every_row_to_nearest_of_seven(spark, sf001):
     out = wealth.k_medoids_wealth_segments(spark, sf001).collect()
-    meds = {r["medoid_Y1"] for r in out}
+    meds = {r["medoid_y1"] for r in out}
     assert len(meds) == 7
     assert all(r["distance"] == 0.0 for r in out if r["Y1"] in meds)
 
