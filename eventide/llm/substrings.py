@@ -8,6 +8,8 @@ their suffixes in tasks of bounded size, by deep-shallow sorting: a multikey
 quicksort over a few 8-byte letters, and a blind trie for suffixes that are
 still equal there. From the common prefixes of neighbours, and the bytes
 before the anchors, follows what each anchor has in common with another place.
+A run with more surroundings than one task holds is first dealt into groups
+that share more bytes, in the end whole windows, which need only be counted.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm.near import in_blocks
 from eventide.llm.shingles import BYTE_VALUES, INVERSE, PRIME, mixed, powers
 from eventide.session import cut_lineage, ship_package
 
@@ -127,37 +128,78 @@ def common(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
 
 
 def shared_spans(length: int):
-    """For each anchor, the bytes around it that recur around another anchor of its task."""
+    """For each anchor, the bytes around it that recur around another anchor of its task.
+
+    Two orders are made per task: of the bytes from the anchor on, and of those
+    before it, read backwards. In each, places with k bytes in common are
+    neighbours, so for every offset of a window the places that agree on both
+    sides follow from the common prefixes of neighbours, without comparing pairs."""
     reach = length - ANCHOR
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(right=rows["after"].str.len(), left=rows["before"].str.len()).sort_values("right", kind="stable")
         after = [b.ljust(length, b"\0") for b in rows["after"]]
         right = np.frombuffer(b"".join(after), np.uint8).reshape(-1, length)
-        left = np.frombuffer(b"".join(b[::-1].ljust(reach, b"\0") for b in rows["before"]), np.uint8).reshape(-1, reach)
         tail = np.ascontiguousarray(right[:, ANCHOR:ANCHOR + 8 * SHALLOW]).view(">u8").astype(np.uint64)
-        task = rows["task"].to_numpy(np.int64)
-        order = deep_shallow(np.column_stack((task.view(np.uint64), tail)), after)
-        task, right, left, at = task[order], right[order], left[order], rows["at"].to_numpy()[order]
-        n_right = rows["after"].str.len().to_numpy()[order]
-        n_left = rows["before"].str.len().to_numpy()[order]
-        forward, back = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
-        step = np.where(task[1:] == task[:-1], common(right[1:], right[:-1], np.minimum(n_right[1:], n_right[:-1])), 0)
-        prefix, apart = step, 1
-        while len(i := np.flatnonzero(prefix >= ANCHOR)):
-            j = i + apart
-            before = common(left[i], left[j], np.minimum(n_left[i], n_left[j]))
-            long_enough = before + prefix[i] >= length
-            for side in (i[long_enough], j[long_enough]):
-                np.maximum.at(forward, side, prefix[i][long_enough])
-                np.maximum.at(back, side, before[long_enough])
-            prefix, apart = np.minimum(prefix[:-1], step[apart:]), apart + 1
-        hit = np.flatnonzero(forward)
-        return pd.DataFrame({"id": rows["id"].to_numpy()[order][hit], "begin": at[hit] - back[hit], "end": at[hit] + forward[hit]})
+        order = deep_shallow(np.column_stack((rows["task"].to_numpy(np.int64).view(np.uint64), tail)), after)
+        rows, right = rows.iloc[order], right[order]
+        task, n_right, n_left = (rows[c].to_numpy(np.int64) for c in ("task", "right", "left"))
+        backwards = [b[::-1] for b in rows["before"]]
+        by_left = np.array(sorted(range(len(rows)), key=lambda i: (task[i], backwards[i])), np.int64)
+        left = np.frombuffer(b"".join(backwards[i].ljust(reach, b"\0") for i in by_left), np.uint8).reshape(-1, reach)
+
+        def neighbours_share(texts: np.ndarray, size: np.ndarray, task: np.ndarray) -> np.ndarray:
+            """Bytes in common with the row before; -1 at the start of a task."""
+            shared = np.where(task[1:] == task[:-1], common(texts[1:], texts[:-1], np.minimum(size[1:], size[:-1])), -1)
+            return np.append(-1, shared)
+
+        share_right = neighbours_share(right, n_right, task)
+        share_left = neighbours_share(left, n_left[by_left], task[by_left])
+        most_right = np.maximum(share_right, np.append(share_right[1:], -1))
+        most_left = np.empty_like(most_right)
+        most_left[by_left] = np.maximum(share_left, np.append(share_left[1:], -1))
+        hopeful = most_right + most_left >= length
+
+        least, last = rows["least"].to_numpy(np.int64), rows["most"].to_numpy(np.int64)
+        first_hit, last_hit = np.full(len(rows), length), np.full(len(rows), -1)
+        for step in range(int((last - least).max()) + 1):
+            before = least + step  # the window starts so many bytes before the anchor
+            i = np.flatnonzero(hopeful & (before <= last) & (most_left >= before) & (most_right >= length - before))
+            if not len(i):
+                continue
+            same_right = np.cumsum(share_right < length - before)
+            same_left = np.empty_like(same_right)
+            same_left[by_left] = np.cumsum(share_left < before[by_left])
+            key = same_right[i] * (len(rows) + 1) + same_left[i]
+            by_key = np.argsort(key)
+            twin = np.append(np.diff(key[by_key]) == 0, False)
+            hit = i[by_key[twin | np.append(False, twin[:-1])]]
+            first_hit[hit] = np.minimum(first_hit[hit], before[hit])
+            last_hit[hit] = before[hit]
+        hit = np.flatnonzero(last_hit >= 0)
+        at = rows["at"].to_numpy(np.int64)[hit]
+        return pd.DataFrame({"id": rows["id"].to_numpy()[hit], "begin": at - last_hit[hit], "end": at - first_hit[hit] + length})
 
     return compare
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, block: int = 512) -> DataFrame:
+def narrowed(rows: DataFrame, width: int, length: int) -> DataFrame:
+    """Places of groups that are too large for one task, in smaller groups.
+
+    The offsets of a window around the anchor are dealt into ranges of
+    ``width``. All windows of a range share some bytes; only places that agree
+    on those can match there, so they form the new groups."""
+    ranges = rows.withColumn("least", F.explode(F.sequence("least", "most", F.lit(width)))).withColumn(
+        "most", F.least(F.col("least") + width - 1, "most"))
+    in_text = (F.length("before") >= F.col("least")) & (F.length("after") >= length - F.col("most"))
+    shared = F.substring(F.concat("before", "after"), F.length("before") - F.col("least") + 1,
+                         length - F.col("most") + F.col("least"))
+    keyed = cut_lineage(ranges.where(in_text).withColumn("task", F.xxhash64("task", "least", shared)).drop("kinds"), "window-ranges")
+    again = keyed.groupBy("task").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    return keyed.join(again, "task")
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, task_rows: int = 5_000) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that occurs elsewhere.
 
     Texts are UTF-8 bytes (null: empty); strings never cross documents, and
@@ -199,17 +241,33 @@ def remove_repeats(docs: DataFrame, length: int = 200, block: int = 512) -> Data
     # One anchor of each class is compared with those of other classes.
     varied = classes.groupBy("run").agg(F.count("*").alias("kinds")).where("kinds > 1")
     to_sort = cut_lineage(classes.join(varied, "run").select("run", "kinds", "first.id", "first.at"), "anchors-to-sort")
-    per_text = to_sort.groupBy("id").agg(F.collect_list(F.struct("run", "kinds", "at")).alias("wanted"))
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    around = texts.join(per_text, "id").select(
-        "id", F.inline("wanted"), data.alias("data"))
     begin = F.greatest(F.col("at") - (length - ANCHOR), F.lit(0))
-    suffixes = around.select("id", "run", "kinds", "at",
-                             F.substring("data", (begin + 1).cast("int"), (F.col("at") - begin).cast("int")).alias("before"),
-                             F.substring("data", (F.col("at") + 1).cast("int"), F.lit(length)).alias("after"))
-    partial = (in_blocks(suffixes, "run", "kinds", block, to_sort.count() // 5_000)
-               .select("bucket", "task", "id", "at", "before", "after")
-               .groupBy("bucket").applyInPandas(shared_spans(length), "id long, begin long, end long"))
+
+    def surroundings(places: DataFrame) -> DataFrame:
+        """The bytes before each anchor and from it on, and the range of offsets to look at."""
+        per_text = places.groupBy("id").agg(F.collect_list(F.struct("run", "kinds", "at")).alias("wanted"))
+        return texts.join(per_text, "id").select("id", F.inline("wanted"), data.alias("data")).select(
+            "id", F.col("run").alias("task"), "kinds", "at", F.lit(0).alias("least"), F.lit(length - ANCHOR).alias("most"),
+            F.substring("data", begin + 1, F.col("at") - begin).alias("before"),
+            F.substring("data", F.col("at") + 1, F.lit(length)).alias("after"))
+
+    def sorted_spans(rows: DataFrame, n: int) -> DataFrame:
+        """Groups that fit are sorted, several to a task."""
+        bucket = F.pmod(F.xxhash64("task"), F.lit(n // task_rows + 1))
+        return rows.select(bucket.alias("bucket"), "task", "id", "at", "least", "most", "before", "after").groupBy(
+            "bucket").applyInPandas(shared_spans(length), "id long, begin long, end long")
+
+    fits, large = F.col("kinds") <= task_rows, F.col("kinds") > task_rows
+    n_fit, n_large = to_sort.agg(F.count_if(fits), F.count_if(large)).first()
+    partial = sorted_spans(surroundings(to_sort.where(fits)), n_fit)
+    if n_large:
+        ranges = cut_lineage(narrowed(surroundings(to_sort.where(large)), 12, length), "smaller-groups")
+        partial = partial.union(sorted_spans(ranges.where(fits), ranges.where(fits).count()))
+        # Down to single offsets, a group is one window that occurs in several places.
+        window = narrowed(ranges.where(large), 1, length)
+        partial = partial.union(window.select("id", (F.col("at") - F.col("least")).cast("long").alias("begin"),
+                                              (F.col("at") - F.col("least") + length).cast("long").alias("end")))
     within = found.where("run = 0").select("id", "low", "high")
     spans = whole.union(partial).union(within).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 

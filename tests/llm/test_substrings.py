@@ -17,8 +17,8 @@ def test_orders_match_sorted():
     assert [texts[i] for i in deep_shallow(letters, texts)] == sorted(texts)
 
 
-@pytest.mark.parametrize("block", [512, 4])
-def test_matches_every_window(spark, block):
+@pytest.mark.parametrize("task_rows", [5000, 6, 1])
+def test_matches_every_window(spark, task_rows):
     rng = random.Random(7)
 
     def noise(n):
@@ -42,6 +42,6 @@ def test_matches_every_window(spark, block):
         want.append((d, len(r), int(gone.sum()), int((np.diff(np.concatenate(([0], gone.astype(int)))) == 1).sum()),
                      bytes(b for b, g in zip(r, gone) if not g)))
     df = spark.createDataFrame(rows, "doc_id long, text string, id string")
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(df, block=block).collect()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(df, task_rows=task_rows).collect()]
     assert sorted(got) == sorted(want)
     assert remove_repeats(df.limit(0)).count() == 0
