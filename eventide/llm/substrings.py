@@ -226,17 +226,18 @@ def remove_repeats(docs: DataFrame, length: int = 200, task_rows: int = 5_000) -
                     begin, end = merged(low[again], high[again])
                     none = np.zeros(len(begin), np.int64)
                     parts.append((np.append(run[first], none), np.append(around[first], none), np.full(len(first) + len(none), row),
-                                  np.append(at[first], begin), np.append(low[first], begin), np.append(high[first], end)))
+                                  np.append(at[first], begin), np.append((at - low)[first], none), np.append((high - at)[first], end - begin)))
             if parts:
-                yield pd.DataFrame(dict(zip(("run", "around", "id", "at", "low", "high"), map(np.concatenate, zip(*parts)))))
+                yield pd.DataFrame(dict(zip(("run", "around", "id", "at", "back", "ahead"), map(np.concatenate, zip(*parts)))))
 
     found = cut_lineage(texts.select("id", "text").mapInPandas(
-        places, "run long, around long, id long, at int, low int, high int"), "anchors")
+        places, "run long, around long, id long, at int, back int, ahead int"), "anchors")
+    begins, ends = (F.col("at") - F.col("back")).alias("begin"), (F.col("at") + F.col("ahead")).alias("end")
     often = found.where("run <> 0").groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
     shared = cut_lineage(found.join(often, "run"), "shared-anchors")
     classes = shared.groupBy("run", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first"))
     whole = shared.join(classes.where("n > 1").select("run", "around"), ["run", "around"]).select(
-        "id", F.col("low").alias("begin"), F.col("high").alias("end"))
+        "id", begins, ends)
 
     # One anchor of each class is compared with those of other classes.
     varied = classes.groupBy("run").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -268,7 +269,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, task_rows: int = 5_000) -
         window = narrowed(ranges.where(large), 1, length)
         partial = partial.union(window.select("id", (F.col("at") - F.col("least")).cast("long").alias("begin"),
                                               (F.col("at") - F.col("least") + length).cast("long").alias("end")))
-    within = found.where("run = 0").select("id", "low", "high")
+    within = found.where("run = 0").select("id", begins, ends)
     spans = whole.union(partial).union(within).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
