@@ -43,9 +43,14 @@ def usable_events(fields: DataFrame) -> DataFrame:
     return fields.where(~F.col("is_test") & F.col("userID").isNotNull() & F.col("client_time").isNotNull())
 
 
+def payload_key(message: Column) -> Column:
+    """A digest that stands for the payload, so that its text stays out of shuffles."""
+    return F.sha2(F.encode(message, "UTF-8"), 256)
+
+
 def one_per_payload(events: DataFrame) -> DataFrame:
     """Collapse client retries (same payload, new message id)."""
-    return events.dropDuplicates(["message"])
+    return events.withColumn("payload_key", payload_key(F.col("message"))).drop("message").dropDuplicates(["payload_key"])
 
 
 def platform(device: Column) -> Column:
@@ -70,11 +75,16 @@ def monthly_active_users(events: DataFrame) -> DataFrame:
 
 
 def revenue_per_active_user(events: DataFrame) -> DataFrame:
-    """Daily active users, exact revenue of Purchase events and ARPDAU (K2)."""
-    rev = F.when(F.col("eventType") == "Purchase", F.col("revenue"))
-    daily = (events.groupBy(F.to_date("client_time").alias("day"))
-             .agg(F.count_distinct("userID").alias("dau"),
-                  F.coalesce(F.sum(rev), F.lit(0).cast("decimal(38,10)")).alias("_rev")))
+    """Daily active users, exact revenue of Purchase events and ARPDAU.
+
+    Client retries of a purchase count once. Events first collapse to one row
+    per (day, user) and per purchase, before anything is shuffled."""
+    purchase = F.when(F.col("eventType") == "Purchase", payload_key(F.col("message")))
+    rows = (events.groupBy(F.to_date("client_time").alias("day"), "userID", purchase.alias("purchase"))
+            .agg(F.max("revenue").alias("revenue")))
+    rev = F.when(F.col("purchase").isNotNull(), F.col("revenue"))
+    daily = rows.groupBy("day").agg(F.count_distinct("userID").alias("dau"),
+                                    F.coalesce(F.sum(rev), F.lit(0).cast("decimal(38,10)")).alias("_rev"))
     revenue = F.round(F.col("_rev"), 2).cast("double")
     return daily.select("day", "dau", revenue.alias("revenue"), (revenue / F.col("dau")).alias("arpdau"))
 

@@ -17,8 +17,8 @@ PRE = (dt.date(2026, 3, 1), dt.date(2026, 3, 14))
 POST = (dt.date(2026, 3, 15), dt.date(2026, 3, 30))
 
 
-def _events(spark, folder, per_payload=False):
-    return TR.kpi_events(spark, folder, per_payload=per_payload)
+def _events(spark, folder, per_payload=False, types=()):
+    return TR.kpi_events(spark, folder, per_payload=per_payload, types=types)
 
 
 def rollout_groups(spark, folder):
@@ -46,7 +46,7 @@ def daily_group_metric(spark, folder):
 
 def pre_post_totals(spark, folder):
     groups = rollout_groups(spark, folder)
-    return EX.pre_post_totals(_events(spark, folder, per_payload=True), groups, RELEASE, 14)
+    return EX.pre_post_totals(_events(spark, folder, per_payload=True, types=("SessionStart",)), groups, RELEASE, 14)
 
 
 def causal_impact(spark, folder):

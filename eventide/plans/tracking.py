@@ -29,11 +29,6 @@ def parsed_messages(spark, folder):
     return E.parse_messages(messages(spark, folder))
 
 
-def valid_distinct(spark, folder):
-    """Valid messages, one per message id (redeliveries collapse)."""
-    return E.valid_messages(parsed_messages(spark, folder)).dropDuplicates(["msg_id"])
-
-
 def event_fields(spark, folder):
     """Typed fields of valid messages. Redelivered copies are identical, so
     callers that need one row per id or per payload collapse them after
@@ -41,14 +36,18 @@ def event_fields(spark, folder):
     return K.event_fields(E.valid_messages(parsed_messages(spark, folder)))
 
 
-def kpi_events(spark, folder, per_payload=True):
+def kpi_events(spark, folder, per_payload=True, types=()):
+    """Events that the KPIs count, of the given types (all if none are given).
+    Types are filtered before retries collapse: Spark can't push a filter below that."""
     ev = K.usable_events(event_fields(spark, folder)).drop("doc")
+    if types:
+        ev = ev.where(F.col("eventType").isin(*types))
     return K.one_per_payload(ev) if per_payload else ev
 
 
 def raw_events(spark, folder):
-    """The raw events table computed in batch (same rows the stream keeps)."""
-    return E.to_raw_events(valid_distinct(spark, folder)).drop("day")
+    """Rows of the raw events table, redelivered copies included."""
+    return E.to_raw_events(E.valid_messages(parsed_messages(spark, folder))).drop("day")
 
 
 # ---- streaming ingest and its outputs ----
@@ -108,7 +107,7 @@ def append_event_log(spark, folder):
 # ---- processed and cooked tables ----
 
 def extract_login_events(spark, folder):
-    return E.extract_events(raw_events(spark, folder), "Login", LOGIN_FIELDS)
+    return E.extract_events(raw_events(spark, folder), "Login", LOGIN_FIELDS).dropDuplicates(["msg_id"])
 
 
 def load_logins_incremental(spark, folder, cutoff="2026-03-16 00:00:00"):
@@ -157,12 +156,11 @@ def refresh_cooked(all_logins: DataFrame, new_logins: DataFrame, path: str) -> i
 
 def refresh_daily_dau(spark, folder, cutoff="2026-03-20 00:00:00"):
     path = os.path.join(new_run_folder(spark, "dau-refresh"), "dau")
-    raw = valid_distinct(spark, folder)
-    raw = E.to_raw_events(raw).withColumn("_pub", F.col("server_time"))
-    before = raw.where(F.col("_pub") < F.lit(cutoff))
+    raw = raw_events(spark, folder)
+    before = raw.where(F.col("server_time") < F.lit(cutoff))
     _dau(_dau_logins(before)).write.partitionBy("Date").parquet(path)
     everything = _dau_logins(raw)
-    arrived = _dau_logins(raw.where(F.col("_pub") >= F.lit(cutoff)))
+    arrived = _dau_logins(raw.where(F.col("server_time") >= F.lit(cutoff)))
     refresh_cooked(everything, arrived, path)
     refresh_cooked(everything, arrived.limit(0), path)  # nothing new: a no-op
     return spark.read.schema(DAU_SCHEMA).parquet(path).select("Date", "deviceType", "DAU")
@@ -175,7 +173,7 @@ def monthly_active_users(spark, folder):
 
 
 def revenue_per_active_user(spark, folder):
-    return K.revenue_per_active_user(kpi_events(spark, folder))
+    return K.revenue_per_active_user(kpi_events(spark, folder, per_payload=False))
 
 
 def retention_day7(spark, folder):
@@ -183,11 +181,12 @@ def retention_day7(spark, folder):
 
 
 def kill_death_ratio(spark, folder):
-    return K.event_ratio(kpi_events(spark, folder), "Kill", "Death").select("userID", "kills", "deaths", "ratio")
+    return K.event_ratio(kpi_events(spark, folder, types=("Kill", "Death")), "Kill", "Death").select(
+        "userID", "kills", "deaths", "ratio")
 
 
 def daily_user_activity(spark, folder):
-    return K.daily_user_activity(kpi_events(spark, folder))
+    return K.daily_user_activity(kpi_events(spark, folder, types=("SessionStart", "SessionEnd")))
 
 
 # ---- data quality ----

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import etl as E
 from eventide.operators import kpis as K
+from eventide.plans import tracking
 from eventide.streaming import ingest as I
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -115,3 +116,28 @@ def test_scrub_removes_personal_keys_only(spark):
                       "nested": {"email": "kept"}}, ensure_ascii=False)
     out = spark.createDataFrame([(msg,)], "m string").select(K.scrub(F.col("m")).alias("s")).first()["s"]
     assert json.loads(out) == {"eventType": "Login", "nickname": "Zoë", "nested": {"email": "kept"}}
+
+
+def test_product_reports_count_retries_once(spark, tables):
+    def ev(msg_id, kind, user, minute, **more):
+        return (msg_id, T0, None, _payload(eventType=kind, eventVersion="V1", userID=user, deviceType=" ios",
+                                           clientTime=f"2026-03-01 09:{minute:02d}:00.000", **more))
+    rows = [ev("1", "Login", 1, 0), ev("1", "Login", 1, 0), ev("2", "Login", 1, 0), ev("3", "Login", "2", 1),
+            ev("4", "Login", 3, 1, isTest=True),
+            ev("5", "Purchase", 1, 2, revenue=2.5), ev("6", "Purchase", 1, 2, revenue=2.5),  # a client retry
+            ev("7", "Purchase", 1, 3, revenue=2.5), ev("8", "Purchase", 3, 3, revenue=9, isTest=True),
+            ev("9", "Kill", 2, 4), ev("10", "Kill", 2, 4), ev("11", "Kill", 2, 5), ev("12", "Death", 2, 6), ev("13", "Kill", 4, 6)]
+    folder = tables(event_messages=_msg(spark, rows))
+    day = dt.date(2026, 3, 1)
+    assert [tuple(r) for r in tracking.daily_active_users(spark, folder).collect()] == [(day, "iOS", 2)]
+    assert [tuple(r) for r in tracking.revenue_per_active_user(spark, folder).collect()] == [(day, 3, 5.0, 5.0 / 3)]
+    assert sorted(map(tuple, tracking.kill_death_ratio(spark, folder).collect())) == [("2", 2, 1, 2.0), ("4", 1, 0, None)]
+    assert sorted(r["msg_id"] for r in tracking.extract_login_events(spark, folder).collect()) == ["1", "2", "3", "4"]
+
+
+def test_event_types_are_filtered_before_the_first_shuffle(spark, tables):
+    folder = tables(event_messages=_msg(spark, [("1", T0, None, _payload(eventType="Kill", eventVersion="V1", userID=1))]))
+    plan = tracking.kill_death_ratio(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    lowest = plan.rindex("Aggregate [")  # the de-duplication; the plan prints inputs below
+    assert "Kill" in plan[lowest:].split("\n", 1)[1]
+    assert "message#" not in plan[lowest:].split("\n", 1)[0]
