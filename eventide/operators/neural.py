@@ -1,16 +1,16 @@
-"""Feed-forward networks trained data-parallel on Spark (M10, M11, V7).
-
-MLlib's perceptron has sigmoid hidden units, no dropout and a fixed loss, so
-this trainer is written with NumPy inside ``mapInPandas``. Each round
-broadcasts the current weights; every partition runs a few epochs of
-mini-batch RMSprop on its own rows and returns its weights and row count;
-the driver averages them by row count (model averaging). Only weights ever
-reach the driver. Rounds are deterministic for a seed.
+"""Feed-forward networks trained by gradient sums over a whole table.
+
+MLlib's perceptron has sigmoid hidden units, no dropout and a fixed loss. Here
+every step sends the weights to all partitions, adds up the gradients of all
+rows and updates the weights once. Dropout is drawn from a hash of the row's
+key, so the result does not depend on how the table is partitioned. Several
+losses can be trained side by side in the same passes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,201 +18,148 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from eventide.session import ship_package
 
-LOSSES = ("cross_entropy", "mse", "mae", "mlae", "mslae")
-
 
 @dataclass
 class Network:
-    sizes: list[int]
-    output: str = "linear"  # or "sigmoid"
-    weights: list[np.ndarray] = field(default_factory=list)
+    """Rectified hidden layers and one output; ``weights`` alternates matrices and biases."""
+    output: str  # "linear" or "sigmoid"
+    weights: list[np.ndarray]
 
     @staticmethod
-    def init(n_in: int, hidden: tuple[int, ...], output: str, seed: int, out_bias: float = 0.0) -> "Network":
+    def init(sizes: list[int], output: str, seed: int, out_bias: float) -> Network:
         rng = np.random.default_rng(seed)
-        sizes = [n_in, *hidden, 1]
-        ws = []
+        weights = []
         for a, b in zip(sizes[:-1], sizes[1:]):
-            ws.append(rng.normal(0.0, np.sqrt(2.0 / a), size=(a, b)))
-            ws.append(np.zeros(b))
-        ws[-1][:] = out_bias
-        return Network(sizes, output, ws)
+            weights += [rng.normal(0.0, np.sqrt(2.0 / a), size=(a, b)), np.zeros(b)]
+        weights[-1][:] = out_bias
+        return Network(output, weights)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
 
-    def with_flat(self, v: np.ndarray) -> "Network":
-        out, i = [], 0
-        for w in self.weights:
-            out.append(v[i:i + w.size].reshape(w.shape))
-            i += w.size
-        return Network(self.sizes, self.output, out)
-
-    def forward(self, x: np.ndarray, dropout: float = 0.0, rng=None):
-        acts, masks = [x], []
-        h = x
-        n_layers = len(self.weights) // 2
-        for k in range(n_layers):
-            w, b = self.weights[2 * k], self.weights[2 * k + 1]
-            z = h @ w + b
-            if k < n_layers - 1:
-                h = np.maximum(z, 0.0)
-                if dropout > 0 and rng is not None:
-                    m = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
-                    h = h * m
-                    masks.append(m)
-                else:
-                    masks.append(None)
-            else:
-                h = 1.0 / (1.0 + np.exp(-z)) if self.output == "sigmoid" else z
-            acts.append(h)
-        return acts, masks
+    def with_flat(self, values: np.ndarray) -> Network:
+        ends = np.cumsum([w.size for w in self.weights])[:-1]
+        return Network(self.output, [v.reshape(w.shape) for v, w in zip(np.split(values, ends), self.weights)])
+
+    def layers(self, x: np.ndarray, masks: list[np.ndarray] | None = None) -> list[np.ndarray]:
+        """The input and what each layer makes of it."""
+        out, last = [x], len(self.weights) // 2 - 1
+        for k in range(last + 1):
+            z = out[-1] @ self.weights[2 * k] + self.weights[2 * k + 1]
+            if k < last:
+                z = np.maximum(z, 0.0) * (masks[k] if masks else 1.0)
+            elif self.output == "sigmoid":
+                z = 1.0 / (1.0 + np.exp(-z))
+            out.append(z)
+        return out
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.forward(x)[0][-1][:, 0]
+        return self.layers(x)[-1][:, 0]
 
 
-def loss_grad(loss: str, y: np.ndarray, out: np.ndarray, scale: float = 1000.0):
-    """Loss per row and its derivative with respect to the output layer's
-    pre-activation (for cross entropy with a sigmoid) or output."""
+def row_losses(loss: str, y: np.ndarray, out: np.ndarray, scale: float = 1000.0) -> tuple[np.ndarray, np.ndarray]:
+    """Loss per row, and its slope in the output (for cross entropy: in the sigmoid's input)."""
     if loss == "cross_entropy":
         p = np.clip(out, 1e-12, 1 - 1e-12)
-        return -(y * np.log(p) + (1 - y) * np.log(1 - p)), (out - y)
+        return -(y * np.log(p) + (1 - y) * np.log(1 - p)), out - y
     if loss == "mse":
         return (out - y) ** 2, 2 * (out - y)
     if loss == "mae":
         return np.abs(out - y), np.sign(out - y)
     if loss in ("mlae", "mslae"):
-        sy, sp = np.maximum(scale * y, 0.0), np.maximum(scale * out, 0.0)
-        d = np.log1p(sy) - np.log1p(sp)
-        dd = np.where(scale * out > 0, -scale / (1.0 + sp), 0.0)  # d(d)/d(out)
-        if loss == "mlae":
-            return np.abs(d), np.sign(d) * dd
-        return d * d, 2 * d * dd
+        scaled = np.maximum(scale * out, 0.0)
+        gap = np.log1p(scaled) - np.log1p(np.maximum(scale * y, 0.0))
+        slope = np.where(out > 0, scale / (1.0 + scaled), 0.0)
+        return (np.abs(gap), np.sign(gap) * slope) if loss == "mlae" else (gap * gap, 2 * gap * slope)
     raise ValueError(f"unknown loss {loss}")
 
 
-def backprop(net: Network, x: np.ndarray, y: np.ndarray, loss: str, dropout: float, rng):
-    acts, masks = net.forward(x, dropout, rng)
-    lvals, g = loss_grad(loss, y, acts[-1][:, 0])
-    g = (g / len(y))[:, None]
-    grads = [None] * len(net.weights)
-    n_layers = len(net.weights) // 2
-    for k in reversed(range(n_layers)):
-        grads[2 * k] = acts[k].T @ g
-        grads[2 * k + 1] = g.sum(axis=0)
-        if k > 0:
-            g = g @ net.weights[2 * k].T
-            if masks[k - 1] is not None:
-                g = g * masks[k - 1]
-            g = g * (acts[k] > 0)
-    return float(lvals.mean()), grads
-
-
-def local_train(net: Network, x: np.ndarray, y: np.ndarray, loss: str, epochs: int, batch: int,
-                lr: float, dropout: float, seed: int) -> tuple[Network, float]:
-    """RMSprop on one partition's rows."""
-    rng = np.random.default_rng(seed)
-    ws = [w.copy() for w in net.weights]
-    cache = [np.zeros_like(w) for w in ws]
-    local = Network(net.sizes, net.output, ws)
-    last = 0.0
-    for _ in range(epochs):
-        order = rng.permutation(len(y))
-        for s in range(0, len(y), batch):
-            idx = order[s:s + batch]
-            last, grads = backprop(local, x[idx], y[idx], loss, dropout, rng)
-            for i, gr in enumerate(grads):
-                cache[i] = 0.9 * cache[i] + 0.1 * gr * gr
-                local.weights[i] -= lr * gr / (np.sqrt(cache[i]) + 1e-7)
-    return local, last
-
-
-def train(df: DataFrame, features: str, label: str, hidden: tuple[int, ...], loss: str,
-          output: str = "linear", rounds: int = 20, local_epochs: int = 5, batch: int = 32,
-          lr: float = 1e-3, dropout: float = 0.0, seed: int = 42, out_bias: float | None = None,
-          validation: DataFrame | None = None, history: list | None = None,
-          min_rows_per_partition: int = 20_000) -> Network:
-    """Train on ``df`` (``features`` an array<double> column, ``label`` a
-    double). ``history`` receives (round, train_loss, validation_loss).
-    Partitions are merged (without a shuffle) until each holds at least
-    ``min_rows_per_partition`` rows, so averaging is over real work."""
-    ship_package(df.sparkSession)
-    n_in = len(df.select(features).first()[0])
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("m")).first()
-    n_rows, mean = int(stats["n"]), float(stats["m"] or 0.0)
-    if out_bias is None:
-        if output == "linear":
-            out_bias = mean
-        else:
-            p = min(max(mean, 1e-6), 1 - 1e-6)
-            out_bias = float(np.log(p / (1 - p)))
-    net = Network.init(n_in, hidden, output, seed, out_bias)
+def dropout_masks(net: Network, key: np.ndarray, step: int, share: float) -> list[np.ndarray]:
+    """Per hidden layer, 0 for dropped units and a scale for the others, from each row's key."""
+    masks = []
+    for layer, bias in enumerate(net.weights[1:-2:2]):
+        unit = np.arange(len(bias), dtype=np.uint64) + np.uint64(1_000_003 * (64 * step + layer + 1))
+        x = key[:, None] * np.uint64(0x9E3779B97F4A7C15) + unit * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+        masks.append(((x >> np.uint64(11)) / 2.0**53 >= share) / (1.0 - share))
+    return masks
+
+
+def gradient_sum(net: Network, x: np.ndarray, y: np.ndarray, loss: str, masks: list[np.ndarray] | None) -> tuple[float, np.ndarray]:
+    """Sums over all rows of the loss and of its gradient in the weights."""
+    out = net.layers(x, masks)
+    losses, slope = row_losses(loss, y, out[-1][:, 0])
+    slope, grads = slope[:, None], []
+    for k in reversed(range(len(net.weights) // 2)):
+        grads = [out[k].T @ slope, slope.sum(axis=0), *grads]
+        if k:
+            slope = (slope @ net.weights[2 * k].T) * (out[k] > 0) * (masks[k - 1] if masks else 1.0)
+    return float(losses.sum()), np.concatenate([g.ravel() for g in grads])
+
+
+def train(df: DataFrame, key: str, features: str, label: str, hidden: tuple[int, ...], losses: tuple[str, ...],
+          output: str = "linear", steps: int = 150, lr: float = 0.01, dropout: float = 0.0, decay: float = 0.0,
+          seed: int = 42, held_out: str | None = None, partitions: int | None = None
+          ) -> tuple[dict[str, Network], list[tuple[str, int, float, float | None]]]:
+    """One network per loss, and (loss, step, training loss, held-out loss) before each update.
+
+    ``features`` is an array column, ``key`` identifies a row and ``held_out``
+    names a boolean column of rows that are only measured. Rows lie in one
+    partition per core by default; the driver receives one gradient from each.
+    ``decay`` pulls the weights towards zero."""
     spark = df.sparkSession
-    data = df.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
-    parts_wanted = max(1, n_rows // max(1, min_rows_per_partition))
-    if data.rdd.getNumPartitions() > parts_wanted:
-        data = data.coalesce(parts_wanted)
-    data = data.cache()
-    for r in range(rounds):
-        bc = spark.sparkContext.broadcast(net.flat())
-        template = net
-
-        def fit_partition(batches, _bc=bc, _r=r, _t=template):
-            from pyspark import TaskContext
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            if pdf.empty:
-                return
-            x = np.stack(pdf["x"].to_numpy()).astype(float)
-            y = pdf["y"].to_numpy(dtype=float)
-            pid = TaskContext.get().partitionId()
-            start = _t.with_flat(_bc.value)
-            fitted, last = local_train(start, x, y, loss, local_epochs, batch, lr, dropout,
-                                       seed * 1_000_003 + _r * 1009 + pid)
-            yield pd.DataFrame({"w": [fitted.flat()], "n": [len(y)], "loss": [last * len(y)]})
-
-        parts = data.mapInPandas(fit_partition, "w array<double>, n long, loss double").collect()
-        # one row per partition: weights are model-sized
-        total = sum(p["n"] for p in parts)
-        avg = sum(np.asarray(p["w"]) * p["n"] for p in parts) / total
-        net = net.with_flat(avg)
-        bc.unpersist()
-        if history is not None:
-            tl = evaluate_loss(net, data, "x", "y", loss)
-            vl = evaluate_loss(net, validation.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")),
-                               "x", "y", loss) if validation is not None else None
-            history.append((r + 1, tl, vl))
+    ship_package(spark)
+    apart = F.col(held_out) if held_out else F.lit(False)
+    data = df.select(F.xxhash64(key).alias("key"), F.col(features).alias("x"), F.col(label).cast("double").alias("y"),
+                     apart.alias("apart")).repartition(partitions or spark.sparkContext.defaultParallelism, "key").cache()
+    n, n_apart, mean, width = data.agg(F.count_if(~F.col("apart")), F.count_if("apart"),
+                                       F.avg(F.when(~F.col("apart"), F.col("y"))), F.max(F.size("x"))).first()
+    if not n:
+        raise ValueError("no rows to train on")
+    start = mean if output == "linear" else float(np.log((mean + 1e-6) / (1 - mean + 1e-6)))
+    nets = {loss: Network.init([width, *hidden, 1], output, seed, start) for loss in losses}
+    moments = {loss: (0.0, 0.0) for loss in losses}
+    history = []
+    for step in range(1, steps + 1):
+        sent = spark.sparkContext.broadcast(nets)
+
+        def sums(batches: Iterator[pd.DataFrame], sent=sent, step=step) -> Iterator[pd.DataFrame]:
+            total = {loss: np.zeros(2 + len(net.flat())) for loss, net in sent.value.items()}
+            for rows in batches:
+                if rows.empty:
+                    continue
+                x, y, apart = np.stack(rows["x"].to_numpy()), rows["y"].to_numpy(), rows["apart"].to_numpy(bool)
+                for loss, net in sent.value.items():
+                    masks = dropout_masks(net, rows["key"].to_numpy().view(np.uint64)[~apart], step, dropout) if dropout else None
+                    value, gradient = gradient_sum(net, x[~apart], y[~apart], loss, masks)
+                    beside = row_losses(loss, y[apart], net.predict(x[apart]))[0].sum()
+                    total[loss] += np.concatenate(([value, beside], gradient))
+            yield pd.DataFrame({"loss": list(total), "total": list(total.values())})
+
+        found = data.mapInPandas(sums, "loss string, total array<double>").collect()
+        sent.unpersist()
+        for loss, net in nets.items():
+            value, beside, *gradient = np.sum([r["total"] for r in found if r["loss"] == loss], axis=0)
+            history.append((loss, step, float(value / n), float(beside / n_apart) if n_apart else None))
+            weights = net.flat()
+            slope = np.array(gradient) / n + decay * weights
+            first, second = moments[loss]  # Adam: running means of the gradient and of its square
+            first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
+            moments[loss] = first, second
+            move = first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            nets[loss] = net.with_flat(weights - lr * move)
     data.unpersist()
-    return net
+    return nets, history
 
 
 def predict(net: Network, df: DataFrame, features: str, out: str = "prediction") -> DataFrame:
     """Score rows with the network inside Arrow batches (no shuffle)."""
-    spark = df.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(net.flat())
-    template = net
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType())])
-
-    def score(batches, _bc=bc, _t=template):
-        model = _t.with_flat(_bc.value)
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{out: pd.Series([], dtype=float)})
-                continue
-            x = np.stack(pdf[features].to_numpy()).astype(float)
-            yield pdf.assign(**{out: model.predict(x)})
-
-    return df.mapInPandas(score, schema)
-
-
-def evaluate_loss(net: Network, df: DataFrame, features: str, label: str, loss: str) -> float:
-    scored = predict(net, df.select(features, label), features, "_p")
-    spark_loss = scored.mapInPandas(
-        lambda it: (pd.DataFrame({"s": [float(loss_grad(loss, p[label].to_numpy(float), p["_p"].to_numpy(float))[0].sum())],
-                                  "n": [len(p)]}) for p in it if len(p)),
-        "s double, n long").agg(F.sum("s"), F.sum("n")).first()
-    return float(spark_loss[0] / spark_loss[1]) if spark_loss[1] else float("nan")
+    ship_package(df.sparkSession)
+    sent = df.sparkSession.sparkContext.broadcast(net)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            x = np.stack(rows[features].to_numpy()) if len(rows) else None
+            yield rows.assign(**{out: sent.value.predict(x) if len(rows) else np.empty(0)})
+
+    return df.mapInPandas(score, T.StructType([*df.schema.fields, T.StructField(out, T.DoubleType())]))

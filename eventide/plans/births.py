@@ -360,8 +360,9 @@ def twins_forest(spark, folder, trees=200):
 
 
 def twins_boosted(spark, folder, iters=60):
+    """Boosted shallow trees; their depth was chosen on folds of the training rows."""
     train, test = _train_test(_forest_rows(spark, folder))
-    model = M.boosted_pipeline(FOREST_FEATURES, "label", iters=iters, depth=4).fit(train)
+    model = M.boosted_pipeline(FOREST_FEATURES, "label", iters=iters, depth=2).fit(train)
     return M.probability_of_one(model.transform(test)).select("birth_id", "probability")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import evaluation as V
 from eventide.operators import models as M
+from eventide.operators import neural as NN
 from eventide.operators import regression as LR
 from eventide.plans import births, hockey, listings, titles, wealth
 
@@ -17,17 +18,19 @@ def sf01():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-def test_forest_and_boosted_beat_logistic_minus_margin(spark, sf01):
-    sf001 = sf01  # enough twin births for a stable held-out AUC
-    rows = births.twin_rows(spark, sf001)
+@pytest.mark.parametrize("size,job", [("sf0.1", births.twins_forest), ("sf0.1", births.twins_boosted),
+                                      pytest.param("sf0.01", births.twins_boosted, marks=pytest.mark.xfail(
+                                          reason="about 60 twin births to learn from: 0.935 against 0.944"))])
+def test_tree_models_beat_logistic_minus_margin(spark, size, job):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    rows = births.twin_rows(spark, folder)
     train = rows.where(F.pmod("birth_id", F.lit(10)) != 0)
     test = rows.where(F.pmod("birth_id", F.lit(10)) == 0)
     lr = M.fit_logistic(train, "label", births.TWIN_FEATURES)
     base = V.auc_value(M.probability_of_one(lr.transform(M.assemble(test, births.TWIN_FEATURES))), "label", "probability")
-    for job in (births.twins_forest, births.twins_boosted):
-        scored = job(spark, sf001).join(rows.select("birth_id", "label"), "birth_id")
-        auc = V.auc_value(scored, "label", "probability")
-        assert auc > 0.5 and auc >= base - 0.02, (job.__name__, auc, base)
+    scored = job(spark, folder).join(rows.select("birth_id", "label"), "birth_id")
+    auc = V.auc_value(scored, "label", "probability")
+    assert auc > 0.5 and auc >= base - 0.02, (auc, base)
 
 
 def test_linear_fit_matches_least_squares_from_moments(spark, sf001):
@@ -87,6 +90,44 @@ def test_price_network_beats_median(spark, sf001):
     assert net <= base
 
 
+def test_network_training_does_not_depend_on_partitions(spark):
+    rows = spark.range(400).select("id", F.array((F.col("id") % 7) / 7.0, (F.col("id") % 5) / 5.0).alias("x"),
+                                   ((F.col("id") % 7) > 3).cast("double").alias("y"))
+    answers = []
+    for partitions in (1, 4, 16):
+        nets, history = NN.train(rows, "id", "x", "y", (8, 8), ("cross_entropy",), "sigmoid", steps=40,
+                                 dropout=0.1, partitions=partitions)
+        assert history[-1][2] < history[0][2]
+        scored = NN.predict(nets["cross_entropy"], rows, "x").orderBy("id").collect()
+        answers.append([r["prediction"] for r in scored])
+    assert answers[0] == pytest.approx(answers[1], abs=1e-6)
+    assert answers[0] == pytest.approx(answers[2], abs=1e-6)
+
+
+@pytest.mark.parametrize("loss,output", [("cross_entropy", "sigmoid"), ("mse", "linear"), ("mslae", "linear")])
+def test_network_gradient_matches_finite_differences(loss, output):
+    rng = np.random.default_rng(1)
+    x, y = rng.random((20, 3)), rng.integers(0, 2, 20).astype(float)
+    net = NN.Network.init([3, 5, 4, 1], output, 3, 2.0)
+    net = net.with_flat(net.flat() + rng.normal(0, 0.1, len(net.flat())))  # away from the kink at zero
+    masks = NN.dropout_masks(net, np.arange(20, dtype=np.uint64), 1, 0.2)
+    _, gradient = NN.gradient_sum(net, x, y, loss, masks)
+    flat = net.flat()
+    for i in range(0, len(flat), 5):
+        nudge = np.zeros_like(flat)
+        nudge[i] = 1e-6
+        up, down = (NN.gradient_sum(net.with_flat(flat + s * nudge), x, y, loss, masks)[0] for s in (1, -1))
+        assert gradient[i] == pytest.approx((up - down) / 2e-6, rel=1e-3, abs=1e-4)
+
+
+def test_loss_comparison_reports_every_pass(spark, sf001):
+    out = listings.compare_price_losses(spark, sf001).toPandas()
+    assert set(out["loss"]) == {"mse", "mae", "mlae", "mslae"}
+    for _, rows in out.sort_values("round").groupby("loss"):
+        assert rows["train_loss"].iloc[-1] < rows["train_loss"].iloc[0]
+        assert rows["validation_loss"].notna().all() and rows["test_mae"].nunique() == 1
+
+
 def test_owner_network_against_logistic(spark, sf01):
     m = titles.title_ownership_matrix(spark, sf01)
     train = m.where(F.pmod("user_id", F.lit(5)) != 0)
