@@ -222,7 +222,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, task_rows: int = 5_000) -
                     low, high = np.maximum(at - (length - ANCHOR), 0), np.minimum(at + length, len(raw))
                     _, first, kind, count = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
                     # Equal surroundings within a document: one stays, and run 0 marks what they cover.
-                    again = count[kind] > 1
+                    # Anchors that all reach both ends of a short text surround themselves with one place.
+                    again = (count[kind] > 1) & (high - low < len(raw))
                     begin, end = merged(low[again], high[again])
                     none = np.zeros(len(begin), np.int64)
                     parts.append((np.append(run[first], none), np.append(around[first], none), np.full(len(first) + len(none), row),
