@@ -43,12 +43,15 @@ def match_floor(similarity: float, miss: float = 1e-6) -> int:
     return COORDINATES
 
 
-def in_blocks(rows: DataFrame, key: str, count: str, block: int, buckets: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, count: str, block: int, bucket_rows: int) -> DataFrame:
     """Rows with a ``task`` (members to compare) and a ``bucket`` (tasks that run together).
 
     A key with more than ``block`` rows is cut into blocks, and each pair of
-    blocks becomes a task, so that every two rows of a key meet in some task."""
+    blocks becomes a task, so that every two rows of a key meet in some task.
+    A row is copied once per block of its key; buckets hold about
+    ``bucket_rows`` of these copies, however large a key is."""
     blocks = F.ceil(F.col(count) / block).cast("int")
+    buckets = (rows.agg(F.sum(blocks)).first()[0] or 0) // bucket_rows
     own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
     spread = (rows.withColumn("_blocks", blocks).withColumn("_own", own)
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
@@ -150,7 +153,7 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = 80, width: int = 5
                             .alias("place", "value")).select("id", "place", F.xxhash64("place", "value").alias("list"))
     shared = posted.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
     meeting = cut_lineage(posted.join(shared, "list").join(classes.select("id", "signature"), "id"), "postings")
-    candidates = (in_blocks(meeting, "list", "n", block, meeting.count() // 20_000).select("bucket", "task", "id", "place", "signature")
+    candidates = (in_blocks(meeting, "list", "n", block, 20_000).select("bucket", "task", "id", "place", "signature")
                   .groupBy("bucket").applyInPandas(colliding(floor), "a long, b long"))
 
     clusters = components(candidates)
@@ -159,7 +162,7 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = 80, width: int = 5
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n"))
     texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text").dropDuplicates(["id"])
                         .join(members.join(sizes, "cluster"), "id"), "cluster-texts")
-    verified = (in_blocks(texts, "cluster", "n", block, texts.count() // 2_000).select("bucket", "task", "id", "text")
+    verified = (in_blocks(texts, "cluster", "n", block, 2_000).select("bucket", "task", "id", "text")
                 .groupBy("bucket").applyInPandas(similar(threshold_percent, width), "a long, b long"))
 
     linked = classes.select("set_key", "id").join(components(verified), "id", "left").select(

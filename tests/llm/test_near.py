@@ -5,10 +5,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm.decontaminate import benchmark_coverage
 from eventide.llm.graph import components
-from eventide.llm.near import near_duplicates
+from eventide.llm.near import in_blocks, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,6 +58,14 @@ def test_components_match_all_pairs(spark, texts, block):
     assert len(got) == len(texts)
 
 
+def test_buckets_stay_small_for_a_large_group(spark):
+    rows = spark.range(2000).select("id", F.lit(1).alias("key"), F.lit(2000).alias("n"))
+    dealt = in_blocks(rows, "key", "n", 20, 1000)
+    sizes = [r["count"] for r in dealt.groupBy("bucket").count().collect()]
+    assert sum(sizes) == 2000 * 100  # each row meets all blocks
+    assert max(sizes) < 3000
+
+
 def test_empty_table_and_chain(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
