@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,27 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 CACHED_WORDS = 600_000
 
 
+class WordCache:
+    """Encoded words of a worker. When it is full, words that were not used
+    since half of it was filled are dropped; frequent ones stay."""
+
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = CACHED_WORDS):
+        self.encode_words, self.limit = encode_words, limit
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The joined ids of each text's words; new words are encoded together."""
+        if len(self.recent) > self.limit // 2:
+            self.older, self.recent = self.recent, {}
+        missing = set().union(*texts).difference(self.recent)
+        known = missing & self.older.keys()
+        self.recent.update((w, self.older[w]) for w in known)
+        new = list(missing - known)
+        self.recent.update(zip(new, self.encode_words(new)))
+        return [b"".join(map(self.recent.__getitem__, words)) for words in texts]
+
+
 class WordEncoder:
     """Ids as little-endian 32-bit bytes, equal to encoding the whole text."""
 
