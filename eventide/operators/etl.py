@@ -9,6 +9,7 @@ All steps are narrow (no shuffle) except de-duplication by message id.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -121,10 +122,26 @@ def extract_events(raw: DataFrame, event_type: str, fields: dict[str, str],
             .select(*keep, *[_extract(F.col("_doc"), k, kind).alias(k) for k, kind in fields.items()]))
 
 
-def parse_delimited(lines: DataFrame, schema: str, sep: str = "|", line: str = "line") -> DataFrame:
-    """Delimited event lines to typed columns (E5); malformed fields become NULL."""
-    parsed = F.from_csv(F.col(line), schema, {"sep": sep, "mode": "PERMISSIVE"})
-    return lines.select(parsed.alias("_e")).select("_e.*")
+def parse_delimited(lines: DataFrame, fields: dict[str, str], sep: str = "|", line: str = "line",
+                    time_format: str = TIME_FORMAT) -> DataFrame:
+    """Delimited log lines to typed columns (E5), one row per line that has text.
+
+    ``fields`` maps names to SQL types in line order. Line ends and blanks
+    around values are removed. A field that is empty, cut off or not of its type
+    is null and never drops the line; ``extra`` holds fields beyond the last.
+    Blank lines and notes (starting with #) are skipped. Other columns stay."""
+    text = F.rtrim(F.col(line), F.lit("\r\n"))
+    parts, others = F.col("_parts"), [c for c in lines.columns if c != line]
+    split = lines.where(~text.startswith("#") & (F.trim(text) != "")).select(
+        *others, F.inline(F.array(F.struct(F.split(text, re.escape(sep), -1).alias("_parts")))))
+
+    def value(at: int, kind: str) -> Column:
+        found = F.nullif(F.trim(F.get(parts, F.lit(at))), F.lit(""))
+        return F.try_to_timestamp(found, F.lit(time_format)) if kind == "timestamp" else found.try_cast(kind)
+
+    rest = F.slice(parts, len(fields) + 1, F.greatest(F.size(parts) - len(fields), F.lit(0)))
+    return split.select(*others, *[value(i, kind).alias(name) for i, (name, kind) in enumerate(fields.items())],
+                        F.when(F.size(parts) > len(fields), F.concat_ws(sep, rest)).alias("extra"))
 
 
 def load_incremental(spark, new_rows: DataFrame, target_path: str, time_col: str = "server_time",

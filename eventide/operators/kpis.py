@@ -189,3 +189,22 @@ def field_missing_rate(events: DataFrame, fields: list[str], by: str = "eventVer
     return (wide.select(by, "events", F.explode(cells).alias("c"))
             .select(by, "c.field", "events", "c.missing",
                     (F.col("c.missing") / F.col("events")).alias("rate")))
+
+
+def monthly_flow(events: DataFrame) -> DataFrame:
+    """Active, new, retained, returned and lost users per month.
+
+    ``events`` has ``userID`` and ``client_time``. Each user becomes one sorted
+    list of active months, however many events they sent. ``lost`` users are
+    absent from the next month; it is null for the latest month."""
+    number = F.year("client_time") * 12 + F.month("client_time") - 1
+    users = (events.select("userID", number.alias("m")).distinct()
+             .groupBy("userID").agg(F.sort_array(F.collect_list("m")).alias("months")))  # one entry per month at most
+    m, months = F.col("m"), F.col("months")
+    first, before, after = m == months[0], F.array_contains(months, m - 1), F.array_contains(months, m + 1)
+    flow = (users.select("months", F.explode("months").alias("m")).groupBy("m")
+            .agg(F.count("*").alias("active"), F.count_if(first).alias("new_users"), F.count_if(before).alias("retained"),
+                 F.count_if(~first & ~before).alias("returned"), F.count_if(~after).alias("lost")))
+    latest = F.max("m").over(Window.partitionBy())  # one row per month
+    return flow.select(F.make_date(F.floor(m / 12).cast("int"), (m % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+                       "active", "new_users", "retained", "returned", F.when(m < latest, F.col("lost")).alias("lost"))

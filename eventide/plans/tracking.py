@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators import etl as E
+from eventide.operators import event_tables as T
 from eventide.operators import kpis as K
 from eventide.session import new_run_folder, use_utc
 from eventide.sources.sinks import append_log, non_empty_lines
@@ -18,6 +19,14 @@ from eventide.streaming import ingest as I
 
 EXPECTED_FIELDS = ["userID", "deviceType", "clientTime", "clientID", "seq", "appVersion", "sessionID", "country"]
 LOGIN_FIELDS = {"userID": "text", "deviceType": "string"}
+EVENT_COLUMNS = {
+    "Purchase": {"revenue": "double", "currency": "string", "sku": "string"},
+    "MatchStart": {"matchID": "bigint", "mode": "string"},
+    "MatchEnd": {"matchID": "bigint", "kills": "bigint", "deaths": "bigint"},
+    "Update": {"fromVersion": "string"},
+}
+LINE_FIELDS = {"eventType": "string", "eventVersion": "string", "userID": "string", "deviceType": "string",
+               "clientTime": "timestamp", "seq": "bigint"}
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +115,21 @@ def append_event_log(spark, folder):
 
 # ---- processed and cooked tables ----
 
+def build_processed_events(spark, folder):
+    """One stored table per event type with that type's columns, read back as one."""
+    root = new_run_folder(spark, "events")
+    events = T.type_events(raw_events(spark, folder), EVENT_COLUMNS).dropDuplicates(["msg_id"])
+    T.write_event_tables(events, root, EVENT_COLUMNS)
+    return T.read_event_tables(spark, root, EVENT_COLUMNS)
+
+
+def parse_delimited_events(spark, folder):
+    """Log lines of the old game client as typed events; platforms in one spelling."""
+    use_utc(spark)
+    events = E.parse_delimited(read_table(spark, folder, "event_lines"), LINE_FIELDS)
+    return events.withColumn("deviceType", K.platform(F.col("deviceType")))
+
+
 def extract_login_events(spark, folder):
     return E.extract_events(raw_events(spark, folder), "Login", LOGIN_FIELDS).dropDuplicates(["msg_id"])
 
@@ -172,6 +196,13 @@ def monthly_active_users(spark, folder):
     return K.monthly_active_users(kpi_events(spark, folder, per_payload=False))
 
 
+def monthly_user_flow(spark, folder):
+    """Users won, kept and lost per month, over old log lines and the tracking topic."""
+    lines = parse_delimited_events(spark, folder).select("userID", F.col("clientTime").alias("client_time"))
+    lines = lines.where(F.col("userID").isNotNull() & F.col("client_time").isNotNull())
+    return K.monthly_flow(kpi_events(spark, folder, per_payload=False).select("userID", "client_time").unionByName(lines))
+
+
 def revenue_per_active_user(spark, folder):
     return K.revenue_per_active_user(kpi_events(spark, folder, per_payload=False))
 
