@@ -13,19 +13,22 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-DEFAULT_RANGES = 64
+LEAST_RANGES, MOST_RANGES = 64, 2048
+RANGE_ROWS = 1_000_000  # rows that one range should hold
 
 
-def range_bounds(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES) -> list[float]:
-    """Strictly increasing cut points that split ``col`` into about
-    ``ranges`` parts of similar row counts (one approximate pass)."""
-    probs = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("q")).first()
-    qs = row["q"] or []
-    return sorted({float(x) for x in qs if x is not None})
+def range_bounds(df: DataFrame, col: str, ranges: int | None = None) -> list[float]:
+    """Strictly increasing cut points that split ``col`` into parts of similar
+    row counts (one approximate pass). Their number follows the number of rows
+    unless ``ranges`` is given."""
+    probs = [i / MOST_RANGES for i in range(1, MOST_RANGES)]
+    row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("q"), F.count(col).alias("n")).first()
+    parts = ranges or min(MOST_RANGES, max(LEAST_RANGES, row["n"] // RANGE_ROWS))
+    cuts = [(row["q"] or [None] * len(probs))[i * MOST_RANGES // parts - 1] for i in range(1, parts)]
+    return sorted({float(x) for x in cuts if x is not None})
 
 
-def with_range(df: DataFrame, col: str, out: str = "_range", ranges: int = DEFAULT_RANGES,
+def with_range(df: DataFrame, col: str, out: str = "_range", ranges: int | None = None,
                bounds: list[float] | None = None) -> DataFrame:
     """Add the index of the value range of ``col`` (0-based, ordered)."""
     cuts = bounds if bounds is not None else range_bounds(df, col, ranges)
@@ -37,7 +40,7 @@ def with_range(df: DataFrame, col: str, out: str = "_range", ranges: int = DEFAU
 
 
 def running_sum(df: DataFrame, order: str, sums: list[str], descending: bool = False,
-                tie_break: list[str] | None = None, ranges: int = DEFAULT_RANGES,
+                tie_break: list[str] | None = None, ranges: int | None = None,
                 inclusive_ties: bool = True, prefix: str = "cum_") -> DataFrame:
     """Cumulative sums of ``sums`` in the order of ``order``.
 
@@ -65,7 +68,7 @@ def running_sum(df: DataFrame, order: str, sums: list[str], descending: bool = F
 
 
 def row_positions(df: DataFrame, order: list[Column], range_col: str, descending: bool,
-                  ranges: int = DEFAULT_RANGES, out: str = "position") -> DataFrame:
+                  ranges: int | None = None, out: str = "position") -> DataFrame:
     """1-based position of each row in a total order whose leading key is
     ``range_col`` (the rest of ``order`` breaks ties)."""
     ranged = with_range(df, range_col, ranges=ranges)
@@ -81,7 +84,7 @@ def row_positions(df: DataFrame, order: list[Column], range_col: str, descending
 
 
 def weighted_quantiles(df: DataFrame, value: str, weight: str, probs: list[float],
-                       by: list[str] | None = None, ranges: int = DEFAULT_RANGES) -> DataFrame:
+                       by: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """For each group and probability q, the smallest ``value`` whose
     cumulative weight (ascending, equal values together) reaches q * total.
 

@@ -1,4 +1,4 @@
-"""Tracking-event ETL (E1-E6): messages to raw, raw to processed tables.
+"""Tracking-event ETL: messages to raw, raw to processed tables.
 
 A message is ``(msg_id, publish_time, attributes, payload)``. The payload is a
 UTF-8 JSON object whose ``eventType`` and ``eventVersion`` are non-empty
@@ -69,7 +69,7 @@ def server_time(ts: Column) -> Column:
 
 
 def to_raw_events(valid: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Raw table rows (E2): envelope fields, a server time stamp and the whole
+    """Raw table rows: envelope fields, a server time stamp and the whole
     payload text. ``clock`` defaults to the broker's publish time."""
     stamp = F.col("publish_time") if clock is None else clock
     return valid.select(
@@ -80,7 +80,7 @@ def to_raw_events(valid: DataFrame, clock: Column | None = None) -> DataFrame:
 
 
 def tag_messages(valid: DataFrame) -> DataFrame:
-    """Relay rows (E3): same payload; attributes replaced by the event type."""
+    """Relay rows: same payload; attributes replaced by the event type."""
     return valid.select(
         "msg_id", "payload",
         F.create_map(F.lit("EventType"), F.col("eventType")).alias("attributes"),
@@ -90,7 +90,7 @@ def tag_messages(valid: DataFrame) -> DataFrame:
 def encode_events(rows: DataFrame, event_type: str, version: str,
                   fields: dict[str, Column], attributes: dict[str, str],
                   publish_time: Column) -> DataFrame:
-    """Rows to tracking messages (E1), e.g. to backfill a topic from a table."""
+    """Rows to tracking messages, e.g. to backfill a topic from a table."""
     body = F.struct(F.lit(event_type).alias("eventType"), F.lit(version).alias("eventVersion"),
                     *[c.alias(name) for name, c in fields.items()])
     attrs = F.create_map(*[F.lit(x) for kv in attributes.items() for x in kv])
@@ -111,7 +111,7 @@ def _extract(doc: Column, key: str, kind: str) -> Column:
 
 def extract_events(raw: DataFrame, event_type: str, fields: dict[str, str],
                    keep: tuple[str, ...] = ("msg_id", "eventVersion", "server_time")) -> DataFrame:
-    """Processed table for one event type (E4): keep rows whose eventType is
+    """Processed table for one event type: keep rows whose eventType is
     exactly ``event_type`` and lift the named JSON fields to typed columns.
 
     ``fields`` maps a payload key to 'text' (any scalar as text), 'string'
@@ -124,7 +124,7 @@ def extract_events(raw: DataFrame, event_type: str, fields: dict[str, str],
 
 def parse_delimited(lines: DataFrame, fields: dict[str, str], sep: str = "|", line: str = "line",
                     time_format: str = TIME_FORMAT) -> DataFrame:
-    """Delimited log lines to typed columns (E5), one row per line that has text.
+    """Delimited log lines to typed columns, one row per line that has text.
 
     ``fields`` maps names to SQL types in line order. Line ends and blanks
     around values are removed. A field that is empty, cut off or not of its type
@@ -146,7 +146,7 @@ def parse_delimited(lines: DataFrame, fields: dict[str, str], sep: str = "|", li
 
 def load_incremental(spark, new_rows: DataFrame, target_path: str, time_col: str = "server_time",
                      key: str = "msg_id", lookback: _dt.timedelta = _dt.timedelta(hours=1)) -> int:
-    """Append to a processed table only rows it does not hold yet (E6, J3).
+    """Append to a processed table only rows it does not hold yet.
 
     Loads rows later than the target's latest ``time_col`` plus rows within a
     look-back window before it that are absent by ``key`` (late or equal-time

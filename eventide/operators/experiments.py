@@ -1,4 +1,4 @@
-"""Experiment analysis for a staged app release (EX1-EX9).
+"""Experiment analysis for a staged app release.
 
 Users are split by when they updated; metrics are reduced to one row per
 (user, day) before any join with the user groups, so heavy users cost one
@@ -30,7 +30,7 @@ def user_update_times(events: DataFrame, update_type: str = "Update") -> DataFra
 
 def rollout_groups(events: DataFrame, release: dt.datetime, window_days: int = 7) -> DataFrame:
     """Test: updated within ``window_days`` of the release; Control: never
-    updated. New users and other updaters are excluded (EX1)."""
+    updated. New users and other updaters are excluded."""
     rel, end = _ts(release), _ts(release + dt.timedelta(days=window_days))
     users = user_update_times(events).where(F.col("first_seen") < rel)
     group = (F.when(F.col("update_time").isNull(), F.lit("Control"))
@@ -46,7 +46,7 @@ def user_days(events: DataFrame, sessions_type: str = "SessionStart") -> DataFra
 
 
 def adoption_rate(events: DataFrame, release: dt.datetime) -> DataFrame:
-    """Per day since the release: active users and those already updated (EX2)."""
+    """Per day since the release: active users and those already updated."""
     upd = user_update_times(events).select("userID", "update_time")
     days = events.select("userID", F.to_date("client_time").alias("day")).distinct()
     start = F.lit(release.date().isoformat()).cast("date")
@@ -67,7 +67,7 @@ def most_frequent(values: DataFrame, key: str, value: str) -> DataFrame:
 
 def group_balance(groups: DataFrame, covariates: dict[str, DataFrame], key: str = "userID") -> DataFrame:
     """Distribution of each covariate per group with the Pearson chi-square
-    statistic of the value-by-group table (EX3). ``covariates`` maps a name to
+    statistic of the value-by-group table. ``covariates`` maps a name to
     a (key, value) frame of one value per user; users without one get 'none'."""
     parts = []
     for name, vals in covariates.items():
@@ -98,7 +98,7 @@ def group_balance(groups: DataFrame, covariates: dict[str, DataFrame], key: str
 
 def daily_group_metric(events: DataFrame, groups: DataFrame) -> DataFrame:
     """Active users, session starts and sessions per active user, per day
-    and group (EX4)."""
+    and group."""
     return (user_days(events).join(groups.select("userID", "group"), "userID")
             .groupBy("day", "group").agg(F.count(F.lit(1)).alias("active"),
                                          F.sum("sessions").alias("sessions"))
@@ -108,7 +108,7 @@ def daily_group_metric(events: DataFrame, groups: DataFrame) -> DataFrame:
 def pre_post_totals(events: DataFrame, groups: DataFrame, release: dt.datetime, days: int = 14,
                     sessions_type: str = "SessionStart") -> DataFrame:
     """Session starts per rollout user in the ``days`` before and after the
-    release (EX5); zero when there are none."""
+    release; zero when there are none."""
     rel = _ts(release)
     lo, hi = _ts(release - dt.timedelta(days=days)), _ts(release + dt.timedelta(days=days))
     t = F.col("client_time")
@@ -122,7 +122,7 @@ def pre_post_totals(events: DataFrame, groups: DataFrame, release: dt.datetime,
 
 def causal_impact(series: DataFrame, pre: tuple[dt.date, dt.date], post: tuple[dt.date, dt.date],
                   day: str = "day", test: str = "test", control: str = "control") -> DataFrame:
-    """Counterfactual for the test series from the control series (EX6, N12):
+    """Counterfactual for the test series from the control series:
     OLS on pre days, summed effect over post days with a t interval."""
     d, x, y = F.col(day), F.col(control), F.col(test)
     in_pre = d.between(F.lit(pre[0]), F.lit(pre[1]))
@@ -159,7 +159,7 @@ def causal_impact(series: DataFrame, pre: tuple[dt.date, dt.date], post: tuple[d
 def group_ratios(users: DataFrame, test: str = "Test", control: str = "Control",
                  weight: Column | None = None, by: list[str] | None = None) -> DataFrame:
     """ratio = mean(post)/mean(prior) per group and the relative difference
-    of Test against Control in percent (EX7). With ``weight`` each row counts
+    of Test against Control in percent. With ``weight`` each row counts
     that many times (bootstrap replicates)."""
     w = weight if weight is not None else F.lit(1.0)
     by = by or []
@@ -174,7 +174,7 @@ def group_ratios(users: DataFrame, test: str = "Test", control: str = "Control",
 
 def bootstrap_effect(users: DataFrame, key: str = "userID", replicates: int = 1000, seed: int = 42,
                      probs: tuple[float, float] = (0.025, 0.975)) -> DataFrame:
-    """Percentile interval of the diff-in-diff effect (EX8). Each (user,
+    """Percentile interval of the diff-in-diff effect. Each (user,
     replicate) gets a Poisson(1) weight from a seeded hash, which resamples
     users with replacement in one pass; replicates are grouped, never
     collected."""
@@ -191,7 +191,7 @@ def bootstrap_effect(users: DataFrame, key: str = "userID", replicates: int = 10
 
 def kernel_density(values: DataFrame, value: str, by: str = "group", points: int = 512) -> DataFrame:
     """Gaussian kernel density per group on a grid of ``points`` points
-    spanning three bandwidths past the data (EX9). Values are reduced to
+    spanning three bandwidths past the data. Values are reduced to
     counts per distinct value first, so the grid join is points x distinct
     values per group."""
     x = F.col(value).cast("double")

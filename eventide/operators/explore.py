@@ -1,4 +1,4 @@
-"""Exploratory statistics (X1-X10, W1, W3): the tables behind the plots.
+"""Exploratory statistics: the tables behind the plots.
 
 Every statistic is an aggregate over the whole table. Exact quartiles use
 Spark's ``percentile`` (one counter per distinct value); cumulative shares use
@@ -22,7 +22,7 @@ def _d(c: str) -> Column:
 
 
 def summarize(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per column: rows, missing, min, q1, median, mean, q3, max (X1)."""
+    """One row per column: rows, missing, min, q1, median, mean, q3, max."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count(c).alias(f"n{i}"), F.min(_d(c)).alias(f"mn{i}"), F.max(_d(c)).alias(f"mx{i}"),
@@ -38,7 +38,7 @@ def summarize(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def grouped_summary(df: DataFrame, by: str, col: str, mean_digits: int = 1) -> DataFrame:
-    """Per group: all rows, min, interpolated quartiles, rounded mean, max (W1)."""
+    """Per group: all rows, min, interpolated quartiles, rounded mean, max."""
     q = exact_quantiles(col, QUARTILES)
     return (df.groupBy(by).agg(
         F.count(F.lit(1)).alias("rows"), F.min(_d(col)).alias("min"), q.alias("_q"),
@@ -49,7 +49,7 @@ def grouped_summary(df: DataFrame, by: str, col: str, mean_digits: int = 1) -> D
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins over [min, max]; the maximum falls in the last bin and
-    empty bins are kept (X3)."""
+    empty bins are kept."""
     spark = df.sparkSession
     vals = df.where(F.col(col).isNotNull()).select(_d(col).alias("x"))
     bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
@@ -71,7 +71,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Quartiles, 1.5-IQR whiskers and outlier counts per group (X4)."""
+    """Quartiles, 1.5-IQR whiskers and outlier counts per group."""
     x = _d(col)
     quart = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), exact_quantiles(col, QUARTILES).alias("_q"))
     quart = quart.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
@@ -92,7 +92,7 @@ def fences(values: DataFrame, quart: DataFrame, by: str, x: str) -> DataFrame:
 
 
 def grid_counts(df: DataFrame, x: str, y: str, y_bin: Column, x_bin: Column | None = None) -> DataFrame:
-    """2-D bin counts of (x, y) with the R-squared of y on x over all rows (X6)."""
+    """2-D bin counts of (x, y) with the R-squared of y on x over all rows."""
     xb = x_bin if x_bin is not None else F.col(x)
     r2 = df.agg(F.regr_r2(_d(y), _d(x)).alias("r2"))
     cells = df.groupBy(xb.alias(x), y_bin.alias("y_bin")).count()
@@ -100,7 +100,7 @@ def grid_counts(df: DataFrame, x: str, y: str, y_bin: Column, x_bin: Column | No
 
 
 def correlation_matrix(df: DataFrame, cols: list[str], out: str = "r", signed_root: bool = True) -> DataFrame:
-    """Pearson correlation of every ordered pair over the given rows (X7);
+    """Pearson correlation of every ordered pair over the given rows;
     NULL when a column is constant (min = max, decided exactly rather than
     from a rounded deviation). Computed in one aggregate."""
     aggs = []
@@ -134,7 +134,7 @@ def average_ranks(df: DataFrame, col: str, key: str) -> DataFrame:
 
 
 def rank_correlation_matrix(df: DataFrame, cols: list[str], key: str) -> DataFrame:
-    """Spearman correlation: Pearson correlation of average ranks (X7)."""
+    """Spearman correlation: Pearson correlation of average ranks."""
     ranked = None
     for c in cols:
         r = average_ranks(df, c, key)
@@ -143,7 +143,7 @@ def rank_correlation_matrix(df: DataFrame, cols: list[str], key: str) -> DataFra
 
 
 def ecdf(df: DataFrame, col: str) -> DataFrame:
-    """Share of non-null values at or below each distinct value (W3)."""
+    """Share of non-null values at or below each distinct value."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     cum = running_sum(counts, col, ["_n"])
@@ -152,7 +152,7 @@ def ecdf(df: DataFrame, col: str) -> DataFrame:
 
 
 def frequency_table(df: DataFrame, col: str) -> DataFrame:
-    """Count and share of each non-null value; the total is computed (A5)."""
+    """Count and share of each non-null value; the total is computed."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     total = counts.agg(F.sum("count").alias("_total"))
     return (counts.crossJoin(F.broadcast(total))  # one-row frame
@@ -161,7 +161,7 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
 
 def information_gain(df: DataFrame, label: Column, features: dict[str, Column]) -> DataFrame:
     """Information gain in bits of each (already binned) feature about a 0/1
-    label, using rows where the feature is non-null (X10)."""
+    label, using rows where the feature is non-null."""
     long = df.select(label.alias("_y"), F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), expr.cast("string").alias("value"))
         for name, expr in features.items()])).alias("_f")).select("_y", "_f.*")
@@ -181,7 +181,7 @@ def information_gain(df: DataFrame, label: Column, features: dict[str, Column])
         Window.orderBy(F.col("gain").desc(), F.col("feature"))).cast("int"))  # one row per feature
 
 
-# ---- relative importance (X8, X9): driver-side p x p algebra on moments ----
+# ---- relative importance: driver-side p x p algebra on moments ----
 
 def moment_sums(cols: list[str]) -> list[Column]:
     """Aggregates giving n, sums and cross-product sums of ``cols``."""
@@ -239,7 +239,7 @@ def importance_shares(corr: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def relative_importance(df: DataFrame, label: str, features: list[str]) -> DataFrame:
-    """Shares of explained variance per feature by four measures (X8)."""
+    """Shares of explained variance per feature by four measures."""
     cols = [label] + features
     row = df.agg(*moment_sums(cols)).first()
     shares = importance_shares(correlation_from_moments(row, len(cols)))

@@ -1,4 +1,4 @@
-"""Product KPIs and data-quality checks over tracking events (K1-K9, A4).
+"""Product KPIs and data-quality checks over tracking events.
 
 Inputs are typed event rows (see ``event_fields``). User-level metrics first
 reduce to one row per (user, day) or (user, value) with map-side partial
@@ -63,13 +63,13 @@ def platform(device: Column) -> Column:
 
 
 def daily_active_users(logins: DataFrame, day: Column, by: Column) -> DataFrame:
-    """Exact distinct users per day and platform as (Date, deviceType, DAU) (A4)."""
+    """Exact distinct users per day and platform as (Date, deviceType, DAU)."""
     return (logins.select(day.alias("Date"), by.alias("deviceType"), "userID")
             .groupBy("Date", "deviceType").agg(F.count_distinct("userID").alias("DAU")))
 
 
 def monthly_active_users(events: DataFrame) -> DataFrame:
-    """Distinct users per calendar month of client time (K1)."""
+    """Distinct users per calendar month of client time."""
     return (events.groupBy(F.trunc(F.to_date("client_time"), "month").alias("month"))
             .agg(F.count_distinct("userID").alias("mau")))
 
@@ -90,7 +90,7 @@ def revenue_per_active_user(events: DataFrame) -> DataFrame:
 
 
 def retention(events: DataFrame, day: int = 7) -> DataFrame:
-    """Share of each first-seen-day cohort active exactly ``day`` days later (K3)."""
+    """Share of each first-seen-day cohort active exactly ``day`` days later."""
     active = events.select("userID", F.to_date("client_time").alias("d")).distinct()
     cohort = active.groupBy("userID").agg(F.min("d").alias("cohort_day"))
     last = active.agg(F.max("d").alias("last_day"))
@@ -107,7 +107,7 @@ def retention(events: DataFrame, day: int = 7) -> DataFrame:
 
 def event_ratio(events: DataFrame, numerator: str, denominator: str, by: str = "userID",
                 names: tuple[str, str] = ("kills", "deaths")) -> DataFrame:
-    """Ratio of two event counts per key (K4); NULL when the denominator is 0."""
+    """Ratio of two event counts per key; NULL when the denominator is 0."""
     a, b = names
     return (events.where(F.col("eventType").isin(numerator, denominator))
             .groupBy(by).agg(F.count_if(F.col("eventType") == numerator).alias(a),
@@ -117,7 +117,7 @@ def event_ratio(events: DataFrame, numerator: str, denominator: str, by: str = "
 
 def daily_user_activity(events: DataFrame, start: str = "SessionStart", end: str = "SessionEnd",
                         bucket: str = "hour") -> DataFrame:
-    """Sessions and seconds on site per (user, day of start) (K5).
+    """Sessions and seconds on site per (user, day of start).
 
     Each user's start/end events are ordered by (client time, seq, start
     before end); a start is matched when the next event is an end. The order
@@ -149,7 +149,7 @@ def daily_user_activity(events: DataFrame, start: str = "SessionStart", end: str
 
 def audit_sequence(events: DataFrame, client: str = "clientID", seq: str = "seq") -> DataFrame:
     """Attempted, received, duplicate and missing events per client from a
-    per-client counter (K7)."""
+    per-client counter."""
     return (events.where(F.col(client).isNotNull() & (F.length(client) > 0)
                          & F.col(seq).isNotNull() & (F.col(seq) > 0))
             .groupBy(client).agg(F.max(seq).alias("attempted"),
@@ -162,14 +162,14 @@ def audit_sequence(events: DataFrame, client: str = "clientID", seq: str = "seq"
 
 def scrub(message: Column, keys: tuple[str, ...] = ("email", "ip")) -> Column:
     """The JSON object without the listed top-level keys; every other key
-    and value is kept (K8)."""
+    and value is kept."""
     m = F.from_json(message, "map<string,variant>")
     return F.to_json(F.map_filter(m, lambda k, v: ~k.isin(*keys)))
 
 
 def silent_periods(events: DataFrame, by: str, time_col: str, period: str = "hour") -> DataFrame:
     """(group, period_start) pairs with no rows, over every period between
-    the first and last row and every group seen (K9). The grid is groups x
+    the first and last row and every group seen. The grid is groups x
     periods: it grows with the time span, not with the row count."""
     seen = events.select(by, F.date_trunc(period, time_col).alias("period_start")).distinct()
     span = seen.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi"))
@@ -180,7 +180,7 @@ def silent_periods(events: DataFrame, by: str, time_col: str, period: str = "hou
 
 
 def field_missing_rate(events: DataFrame, fields: list[str], by: str = "eventVersion") -> DataFrame:
-    """Share of rows missing each field (absent or JSON null), per version (K9)."""
+    """Share of rows missing each field (absent or JSON null), per version."""
     aggs = [F.count(F.lit(1)).alias("events")]
     aggs += [F.count_if(~J.is_present(F.col("doc"), f)).alias(f"m_{i}") for i, f in enumerate(fields)]
     wide = events.groupBy(by).agg(*aggs)

@@ -1,4 +1,4 @@
-"""Model training on MLlib (M1-M9, SC4).
+"""Model training on MLlib.
 
 Fits run as distributed MLlib jobs over all rows; only coefficients, trees
 and summary numbers reach the driver. Results come back as small tables
@@ -21,7 +21,7 @@ from eventide.operators.scoring import LinearSpec
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
-    """Numeric columns to one vector column (G5)."""
+    """Numeric columns to one vector column."""
     cast = df.select(*[F.col(c) for c in df.columns if c not in features],
                      *[F.col(c).cast("double").alias(c) for c in features])
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(cast)
@@ -38,7 +38,7 @@ def coefficient_table(spark: SparkSession, features: list[str], intercept: float
 
 def fit_linear(df: DataFrame, label: str, features: list[str], reg: float = 0.0,
                l1: float = 0.0, max_iter: int = 100, solver: str = "auto"):
-    """Least squares with intercept (M1), or elastic net (M2) when ``reg`` > 0.
+    """Least squares with intercept, or elastic net when ``reg`` > 0.
     Returns the fitted MLlib model."""
     data = assemble(df.select(label, *features), features).select(
         F.col(label).cast("double").alias("label"), "features")
@@ -65,7 +65,7 @@ def linear_spec(model, features: list[str], target: str | None = None) -> Linear
 
 def fit_logistic(df: DataFrame, label: str, features: list[str], reg: float = 0.0,
                  l1: float = 0.0, standardize: bool = False, max_iter: int = 500, tol: float = 1e-10):
-    """Binary logistic regression (M3); ``reg``/``l1`` give ridge, lasso or
+    """Binary logistic regression; ``reg``/``l1`` give ridge, lasso or
     elastic-net penalties on MLlib's mean-loss scale."""
     data = assemble(df.select(label, *features), features).select(
         F.col(label).cast("double").alias("label"), "features")
@@ -91,7 +91,7 @@ def probability_of_one(scored: DataFrame, col: str = "probability") -> DataFrame
 
 def forest_pipeline(features: list[str], label: str, kind: str = "classifier", trees: int = 50,
                     depth: int = 30, seed: int = 42, **kw) -> Pipeline:
-    """Assembler + random forest (M6, M7). ``depth`` 30 is MLlib's maximum."""
+    """Assembler + random forest. ``depth`` 30 is MLlib's maximum."""
     va = VectorAssembler(inputCols=features, outputCol="features")
     if kind == "classifier":
         est = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees,
@@ -104,7 +104,7 @@ def forest_pipeline(features: list[str], label: str, kind: str = "classifier", t
 
 def boosted_pipeline(features: list[str], label: str, iters: int = 50, depth: int = 4,
                      seed: int = 42) -> Pipeline:
-    """Assembler + gradient-boosted trees with logistic loss (M9)."""
+    """Assembler + gradient-boosted trees with logistic loss."""
     va = VectorAssembler(inputCols=features, outputCol="features")
     est = GBTClassifier(featuresCol="features", labelCol=label, maxIter=iters, maxDepth=depth,
                         lossType="logistic", seed=seed, stepSize=0.1)
@@ -112,7 +112,7 @@ def boosted_pipeline(features: list[str], label: str, iters: int = 50, depth: in
 
 
 def sweep(fit_one, settings: list, parallelism: int = 5) -> list:
-    """Run independent fits concurrently as separate Spark jobs (M8); the
+    """Run independent fits concurrently as separate Spark jobs; the
     scheduler interleaves their tasks on the shared executors."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(settings)))) as pool:
         return list(pool.map(fit_one, settings))

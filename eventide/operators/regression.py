@@ -78,6 +78,20 @@ def ols(m: tuple):
     return float(ybar - xbar @ b), b
 
 
+def least_squares(m: tuple):
+    """Ordinary least squares with intercept from moments, on scaled features.
+    A feature that is constant over the rows has no effect."""
+    n, sx, sy, sxx, sxy, _ = m
+    xbar, ybar = sx / n, sy / n
+    cov, cxy = sxx / n - np.outer(xbar, xbar), sxy / n - xbar * ybar
+    varied = np.diag(cov) > 1e-12 * np.maximum(np.diag(sxx) / n, 1e-300)
+    sd = np.where(varied, np.sqrt(np.where(varied, np.diag(cov), 1.0)), 1.0)
+    b = np.zeros(len(sx))
+    inner = (cov / np.outer(sd, sd))[np.ix_(varied, varied)]
+    b[varied] = np.linalg.lstsq(inner, (cxy / sd)[varied], rcond=1e-12)[0] / sd[varied]
+    return float(ybar - xbar @ b), b
+
+
 def sse(m: tuple, b0: float, b: np.ndarray) -> float:
     """Sum of squared residuals of y - b0 - x.b from the moments of the scored rows."""
     n, sx, sy, sxx, sxy, syy = m

@@ -1,4 +1,4 @@
-"""Scoring with exported models (SC1-SC5).
+"""Scoring with exported models.
 
 A linear or logistic model is a column expression: intercept plus numeric
 terms plus indicator terms for categorical values. Scoring is therefore a
@@ -100,7 +100,7 @@ def _category_match(x: Column, value: str) -> Column:
 
 
 def linear_score(spec: LinearSpec, inputs: dict[str, Column] | None = None) -> Column:
-    """The model as one column (SC1, SC2). A NULL numeric input gives NULL; a
+    """The model as one column. A NULL numeric input gives NULL; a
     NULL or non-matching category adds nothing."""
     col = (lambda n: inputs[n]) if inputs else (lambda n: F.col(n))
     z = F.lit(spec.intercept)
@@ -115,7 +115,7 @@ def linear_score(spec: LinearSpec, inputs: dict[str, Column] | None = None) -> C
 
 def score_pmml(df: DataFrame, path: str, actual: str | None = None,
                out: str = "predicted") -> DataFrame:
-    """Apply a PMML regression model to a table (SC3)."""
+    """Apply a PMML regression model to a table."""
     spec = read_pmml(path)
     cols = [F.col(c) for c in df.columns]
     if actual:
@@ -125,7 +125,7 @@ def score_pmml(df: DataFrame, path: str, actual: str | None = None,
 
 def request_features(body: Column, query_string: Column, attributes: Column | None,
                      names: list[str], aliases: dict[str, str] | None = None) -> Column:
-    """A map of feature text by name for a prediction request (SC5): the JSON
+    """A map of feature text by name for a prediction request: the JSON
     body when it is an object, else the ``k=v&...`` query string, else the
     attribute map. ``aliases`` renames incoming keys (e.g. married)."""
     doc = F.try_parse_json(body)

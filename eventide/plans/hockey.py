@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from eventide.functions.hashing import stable_hash
 from eventide.operators import models as M
 from eventide.operators import prep as P
+from eventide.operators.features import synthesize_features
 from eventide.session import new_run_folder, use_utc
 from eventide.sources.sinks import write_csv, write_parquet
 from eventide.sources.tables import read_csv, read_table, query
@@ -121,6 +122,12 @@ def game_play_features(spark, folder):
                     (F.col("type") == "P").cast("int").alias("label")))
 
 
+def synthesize_game_features(spark, folder):
+    """Features of each game from all columns of its plays that describe the play."""
+    skip = ("play_id", "secondaryType", "periodType", "dateTime", "rink_side")
+    return synthesize_features(table(spark, folder, "game_plays"), "game_id", skip)
+
+
 PLAY_FEATURES = ["plays", "mean_x", "mean_y", "sd_x", "min_x", "max_x", "distinct_events", "goals", "shots",
                  "penalties", "overtime_share"]
 

@@ -167,7 +167,7 @@ def daily_active_users(spark, folder):
 
 def refresh_cooked(all_logins: DataFrame, new_logins: DataFrame, path: str) -> int:
     """Rewrite only the day partitions touched by new Login rows, each wholly
-    recomputed from all rows (K6). Returns the number of days rewritten."""
+    recomputed from all rows. Returns the number of days rewritten."""
     days = [r[0] for r in new_logins.select(F.to_date(F.substring("server_time", 1, 10)).alias("d"))
             .distinct().collect()]  # one row per touched day
     if not days:

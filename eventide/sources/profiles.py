@@ -1,4 +1,4 @@
-"""Keyed profile store (S9, J8) as immutable Parquet snapshots.
+"""Keyed profile store as immutable Parquet snapshots.
 
 An upsert writes a new snapshot: current rows whose key is not updated, plus
 the updates. Readers always see a complete snapshot, a rerun of the same

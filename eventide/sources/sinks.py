@@ -1,4 +1,4 @@
-"""File and table sinks (S3, S4, S5, S8).
+"""File and table sinks.
 
 Every writer commits through Spark's file committer, so a failed task or a
 lost executor leaves no partial output behind, and a job rerun with
@@ -41,7 +41,7 @@ def write_table(df: DataFrame, path: str, schema=None, mode: str = "append",
 
 
 def non_empty_lines(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """One text line per message with a non-empty payload (S8).
+    """One text line per message with a non-empty payload.
 
     Bytes that are not valid UTF-8 are replaced, so every line is text."""
     return (messages

@@ -1,4 +1,4 @@
-"""Table scans (S1, S2).
+"""Table scans.
 
 Tables are Parquet files or folders named after the table. Readers return lazy
 DataFrames so projections and filters reach the scan.
@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True,
 
 
 def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL over named frames (S2); each keyword becomes a temporary view."""
+    """Run SQL over named frames; each keyword becomes a temporary view."""
     for name, frame in tables.items():
         frame.createOrReplaceTempView(name)
     return spark.sql(sql)

@@ -1,4 +1,4 @@
-"""Stream scoring (ST5): prediction requests read as a stream, scored with
+"""Stream scoring: prediction requests read as a stream, scored with
 a linear model as a column expression, published one message per request
 through an exactly-once file sink."""
 
