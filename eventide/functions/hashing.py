@@ -22,17 +22,3 @@ def stable_hash(text: Column, digits: int = 15) -> Column:
     non-negative integer; NULL text gives 0."""
     digest = F.md5(F.encode(text, "UTF-8"))
     return F.coalesce(F.conv(F.substring(digest, 1, digits), 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
-
-
-def poisson1(u: Column) -> Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform ``u`` (support cut at 12,
-    whose tail mass is below 1e-9)."""
-    cdf = 0.0
-    term = 0.36787944117144233  # e^-1
-    expr = None
-    for k in range(13):
-        cdf += term
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-        term /= (k + 1)
-    return expr.otherwise(F.lit(13))

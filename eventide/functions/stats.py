@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from eventide.session import cut_lineage
+
 LEAST_RANGES, MOST_RANGES = 64, 2048
 RANGE_ROWS = 1_000_000  # rows that one range should hold
 
@@ -121,9 +123,34 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str, probs: list[float
     return picked
 
 
-def exact_quantiles(col: str, probs: list[float]) -> Column:
-    """Linearly interpolated quantiles (position p*(n-1)) of non-null values.
-
-    Spark's ``percentile`` keeps one counter per distinct value, so memory
-    follows the number of distinct values, not the number of rows."""
-    return F.percentile(F.col(col).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
+def cumulative_counts(values: DataFrame, by: list[str], value: str) -> DataFrame:
+    """One row per group and distinct ``value``: its count ``n``, the count of
+    values up to and including it (``upto``) and of the whole group (``all``).
+
+    Distinct values are stored in sorted runs over all groups, so no task holds
+    the values of a group or column, however many there are. Null values are
+    left out; a null group is a group."""
+    counts = values.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
+    runs = cut_lineage(counts.repartitionByRange(*by, value).withColumn("_run", F.spark_partition_id()), "sorted-runs")
+    sizes = runs.groupBy(*by, "_run").agg(F.sum("n").alias("_size"))
+    earlier = F.sum("_size").over(Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("_run").alias("_in"), F.coalesce(earlier, F.lit(0)).alias("_before"),
+                          F.sum("_size").over(Window.partitionBy(*by)).alias("all"))
+    same = F.col("_run") == F.col("_in")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    inside = F.sum("n").over(Window.partitionBy(*by, "_run").orderBy(value))
+    return runs.join(starts, same).select(*by, value, "n", (F.col("_before") + inside).alias("upto"), "all")
+
+
+def exact_quantiles(values: DataFrame, by: list[str], value: str, probs: list[float]) -> DataFrame:
+    """``by`` and ``q``: linearly interpolated quantiles (position p * (n - 1)) of each group."""
+    def at(index: Column) -> Column:
+        return F.min(F.when(F.col("upto") > index, F.col(value).cast("double")))
+
+    places = [(F.col("all") - 1) * float(p) for p in probs]
+    found = cumulative_counts(values, by, value).groupBy(*by).agg(
+        F.max("all").alias("all"), *[at(F.floor(x)).alias(f"_l{i}") for i, x in enumerate(places)],
+        *[at(F.ceil(x)).alias(f"_h{i}") for i, x in enumerate(places)])
+    return found.select(*by, F.array(*[F.col(f"_l{i}") + (x - F.floor(x)) * (F.col(f"_h{i}") - F.col(f"_l{i}"))
+                                       for i, x in enumerate(places)]).alias("q"))

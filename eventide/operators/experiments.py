@@ -13,8 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventide.functions.distributions import student_t_quantile
-from eventide.functions.hashing import poisson1, uniform
 from eventide.functions.stats import exact_quantiles
+from eventide.operators.bootstrap import replicate_sums
 
 
 def _ts(t: dt.datetime) -> Column:
@@ -156,34 +156,33 @@ def causal_impact(series: DataFrame, pre: tuple[dt.date, dt.date], post: tuple[d
     return spark.createDataFrame([(n, m, a, b, actual, predicted, effect, effect - half, effect + half, rel)], schema)
 
 
-def group_ratios(users: DataFrame, test: str = "Test", control: str = "Control",
-                 weight: Column | None = None, by: list[str] | None = None) -> DataFrame:
+def ratio_effect(test: str, control: str) -> list[Column]:
+    """mean(post)/mean(prior) of two groups from their sums, and the relative difference in percent."""
+    ratio_test, ratio_control = (F.try_divide(F.col(f"{g}_post"), F.col(f"{g}_prior")) for g in (test, control))
+    return [ratio_test.alias("ratio_test"), ratio_control.alias("ratio_control"),
+            F.try_divide(100 * (ratio_test - ratio_control), ratio_control).alias("effect")]
+
+
+def _group_values(test: str, control: str) -> dict[str, Column]:
+    return {f"{g}_{n}": F.when(F.col("group") == g, F.col(c)).otherwise(0.0) for g in (test, control)
+            for n, c in (("post", "postval"), ("prior", "priorval"))}
+
+
+def group_ratios(users: DataFrame, test: str = "Test", control: str = "Control") -> DataFrame:
     """ratio = mean(post)/mean(prior) per group and the relative difference
-    of Test against Control in percent. With ``weight`` each row counts
-    that many times (bootstrap replicates)."""
-    w = weight if weight is not None else F.lit(1.0)
-    by = by or []
-    g = F.col("group")
-    agg = users.groupBy(*by).agg(
-        *[F.try_divide(F.sum(F.when(g == name, w * F.col("postval"))),
-                       F.sum(F.when(g == name, w * F.col("priorval")))).alias(alias)
-          for name, alias in ((test, "ratio_test"), (control, "ratio_control"))])
-    return agg.withColumn("effect", F.try_divide(100 * (F.col("ratio_test") - F.col("ratio_control")),
-                                                 F.col("ratio_control")))
+    of Test against Control in percent."""
+    sums = users.agg(*[F.sum(v).alias(n) for n, v in _group_values(test, control).items()])
+    return sums.select(*ratio_effect(test, control))
 
 
 def bootstrap_effect(users: DataFrame, key: str = "userID", replicates: int = 1000, seed: int = 42,
-                     probs: tuple[float, float] = (0.025, 0.975)) -> DataFrame:
-    """Percentile interval of the diff-in-diff effect. Each (user,
-    replicate) gets a Poisson(1) weight from a seeded hash, which resamples
-    users with replacement in one pass; replicates are grouped, never
-    collected."""
-    rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    expanded = users.select(key, "group", "priorval", "postval", rep)
-    w = poisson1(uniform(F.concat_ws(":", F.col(key).cast("string"), F.col("replicate").cast("string")), seed))
-    per_rep = group_ratios(expanded.withColumn("_w", w.cast("double")), weight=F.col("_w"), by=["replicate"])
-    interval = per_rep.agg(F.percentile("effect", F.array(*[F.lit(p) for p in probs])).alias("_q"))
-    estimate = group_ratios(users).select("effect")
+                     probs: tuple[float, float] = (0.025, 0.975), test: str = "Test", control: str = "Control") -> DataFrame:
+    """Percentile interval of the diff-in-diff effect, resampling users."""
+    values = _group_values(test, control)
+    rows = users.select(key, *[F.coalesce(v, F.lit(0.0)).alias(n) for n, v in values.items()])
+    effects = replicate_sums(rows, key, list(values), replicates, seed).select(*ratio_effect(test, control))
+    interval = effects.agg(F.percentile("effect", F.array(*[F.lit(p) for p in probs])).alias("_q"))  # one value per replicate
+    estimate = group_ratios(users, test, control).select("effect")
     return (estimate.crossJoin(interval)  # two one-row frames
             .select(F.col("effect").alias("estimate"), F.col("_q")[0].alias("lower"),
                     F.col("_q")[1].alias("upper"), F.lit(replicates).cast("bigint").alias("replicates")))
@@ -195,9 +194,8 @@ def kernel_density(values: DataFrame, value: str, by: str = "group", points: int
     counts per distinct value first, so the grid join is points x distinct
     values per group."""
     x = F.col(value).cast("double")
-    stats = (values.groupBy(by).agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"),
-                                    exact_quantiles(value, [0.25, 0.75]).alias("_q"),
-                                    F.min(x).alias("lo"), F.max(x).alias("hi"))
+    stats = (values.groupBy(by).agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+             .join(exact_quantiles(values, [by], value, [0.25, 0.75]).withColumnRenamed("q", "_q"), by)
              .where((F.col("n") >= 2) & (F.col("sd") > 0)))
     iqr = F.col("_q")[1] - F.col("_q")[0]
     base = F.lit(0.9) * F.pow(F.col("n"), F.lit(-0.2))

@@ -1,8 +1,8 @@
 """Exploratory statistics: the tables behind the plots.
 
-Every statistic is an aggregate over the whole table. Exact quartiles use
-Spark's ``percentile`` (one counter per distinct value); cumulative shares use
-the range-partitioned running sums of ``eventide.functions.stats``.
+Every statistic is an aggregate over the whole table. Exact quartiles, ranks
+and cumulative shares count distinct values in sorted runs, see
+``eventide.functions.stats``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import itertools
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from eventide.functions.stats import exact_quantiles, running_sum
+from eventide.functions.stats import cumulative_counts, exact_quantiles, running_sum
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -21,30 +21,31 @@ def _d(c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def long_values(df: DataFrame, cols: list[str], *keep: str) -> DataFrame:
+    """One row per row and column: ``column`` and ``value`` as double."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), _d(c).alias("value")) for c in cols])
+    return df.select(*keep, F.inline(cells))
+
+
 def summarize(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per column: rows, missing, min, q1, median, mean, q3, max."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"n{i}"), F.min(_d(c)).alias(f"mn{i}"), F.max(_d(c)).alias(f"mx{i}"),
-                 F.avg(_d(c)).alias(f"av{i}"), exact_quantiles(c, QUARTILES).alias(f"q{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column"), F.col("_rows").alias("rows"),
-                     (F.col("_rows") - F.col(f"n{i}")).alias("missing"),
-                     F.col(f"mn{i}").alias("min"), F.col(f"q{i}")[0].alias("q1"),
-                     F.col(f"q{i}")[1].alias("median"), F.col(f"av{i}").alias("mean"),
-                     F.col(f"q{i}")[2].alias("q3"), F.col(f"mx{i}").alias("max"))
-            for i, c in enumerate(cols)]
-    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    values = long_values(df, cols)
+    stats = values.groupBy("column").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("value").isNull()).alias("missing"), F.min("value").alias("min"),
+        F.avg("value").alias("mean"), F.max("value").alias("max"))
+    grid = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")  # an empty table has a row per column too
+    out = grid.join(stats, "column", "left").join(exact_quantiles(values, ["column"], "value", QUARTILES), "column", "left")
+    return out.select("column", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "missing")], "min", F.col("q")[0].alias("q1"),
+                      F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), "max")
 
 
 def grouped_summary(df: DataFrame, by: str, col: str, mean_digits: int = 1) -> DataFrame:
     """Per group: all rows, min, interpolated quartiles, rounded mean, max."""
-    q = exact_quantiles(col, QUARTILES)
-    return (df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows"), F.min(_d(col)).alias("min"), q.alias("_q"),
-        F.round(F.avg(_d(col)), mean_digits).alias("mean"), F.max(_d(col)).alias("max"))
-        .select(by, "rows", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                F.col("_q")[2].alias("q3"), "mean", "max"))
+    stats = df.groupBy(by).agg(F.count("*").alias("rows"), F.min(_d(col)).alias("min"),
+                               F.round(F.avg(_d(col)), mean_digits).alias("mean"), F.max(_d(col)).alias("max"))
+    quartiles = exact_quantiles(df, [by], col, QUARTILES).withColumnRenamed(by, "_by")
+    return (stats.join(quartiles, F.col(by).eqNullSafe(F.col("_by")), "left")
+            .select(by, "rows", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "mean", "max"))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
@@ -72,23 +73,24 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier counts per group."""
-    x = _d(col)
-    quart = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), exact_quantiles(col, QUARTILES).alias("_q"))
-    quart = quart.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    return fences(df.select(by, x.alias("_x")), quart, by, "_x")
+    values = df.select(by, _d(col).alias("_x"))
+    quartiles = exact_quantiles(values, [by], "_x", QUARTILES)
+    sizes = df.groupBy(by).agg(F.count("*").alias("n"))
+    quart = sizes.join(quartiles, by, "left").select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    return fences(values, quart, by, "_x")
 
 
 def fences(values: DataFrame, quart: DataFrame, by: str, x: str) -> DataFrame:
-    """Whiskers and outliers from per-group quartiles (joined on the group)."""
+    """Whiskers and outliers from per-group quartiles, in one pass over distinct values.
+
+    Whiskers are the outermost values within 1.5 interquartile ranges of the
+    box; all values beyond that are outliers."""
     iqr = F.col("q3") - F.col("q1")
-    lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    j = values.join(quart, by)
-    whisk = j.groupBy(by).agg(F.min(F.when(F.col(x) >= lo, F.col(x))).alias("low_whisker"),
-                              F.max(F.when(F.col(x) <= hi, F.col(x))).alias("high_whisker"))
-    out = values.join(whisk, by).groupBy(by).agg(
-        F.count_if((F.col(x) < F.col("low_whisker")) | (F.col(x) > F.col("high_whisker"))).alias("outliers"))
-    return quart.join(whisk, by).join(out, by)
+    low, high = F.col(x) < F.col("q1") - 1.5 * iqr, F.col(x) > F.col("q3") + 1.5 * iqr
+    counts = values.groupBy(by, x).agg(F.count("*").alias("_n"))
+    return counts.join(quart, by).groupBy(*quart.columns).agg(
+        F.min(F.when(~low, F.col(x))).alias("low_whisker"), F.max(F.when(~high, F.col(x))).alias("high_whisker"),
+        F.sum(F.when(low | high, F.col("_n")).otherwise(0)).alias("outliers"))
 
 
 def grid_counts(df: DataFrame, x: str, y: str, y_bin: Column, x_bin: Column | None = None) -> DataFrame:
@@ -125,20 +127,15 @@ def correlation_matrix(df: DataFrame, cols: list[str], out: str = "r", signed_ro
     return wide.select(F.explode(F.array(*cells)).alias("s")).select("s.*")
 
 
-def average_ranks(df: DataFrame, col: str, key: str) -> DataFrame:
-    """Rank of ``col`` per row (ties get the mean of their ranks), as (key, rank)."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_sum(counts, col, ["_n"])
-    ranks = cum.select(col, (F.col("cum__n") - F.col("_n") + (F.col("_n") + 1) / 2.0).alias(f"{col}__rank"))
-    return df.select(key, col).join(ranks, col).select(key, F.col(f"{col}__rank").alias(col))
-
-
 def rank_correlation_matrix(df: DataFrame, cols: list[str], key: str) -> DataFrame:
-    """Spearman correlation: Pearson correlation of average ranks."""
-    ranked = None
-    for c in cols:
-        r = average_ranks(df, c, key)
-        ranked = r if ranked is None else ranked.join(r, key)
+    """Spearman correlation: Pearson correlation of average ranks.
+
+    All columns are ranked together in one long table of their distinct values."""
+    values = long_values(df, cols, key)
+    ranks = cumulative_counts(values, ["column"], "value").select(
+        "column", "value", (F.col("upto") - (F.col("n") - 1) / 2).alias("rank"))
+    ranked = values.join(ranks, ["column", "value"]).groupBy(key).agg(
+        *[F.max(F.when(F.col("column") == c, F.col("rank"))).alias(c) for c in cols])
     return correlation_matrix(ranked, cols, out="rho", signed_root=False)
 
 

@@ -11,11 +11,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from eventide.functions.hashing import poisson1, uniform
 from eventide.operators import evaluation as V
 from eventide.operators import explore as X
 from eventide.operators import models as M
 from eventide.operators import prep as P
+from eventide.operators.bootstrap import replicate_sums
 from eventide.operators.scoring import NATALITY_PMML, linear_score, read_pmml, write_pmml
 from eventide.session import new_run_folder, use_utc
 from eventide.sources import profiles as S9
@@ -108,22 +108,17 @@ def weight_relative_importance(spark, folder):
 
 
 def bootstrap_importance(spark, folder, replicates=200, seed=SEED):
-    """Bootstrap of the importance shares: each (row, replicate) gets a
-    Poisson(1) weight from a seeded hash, weighted moments are summed per
-    replicate in one aggregate, and the p x p algebra runs per replicate on
-    the driver. Returns, per (method, feature): the share, its 2.5%/97.5%
+    """Bootstrap of the importance shares: weighted moments are summed per
+    replicate in one pass, and the p x p algebra runs per replicate on the
+    driver. Returns, per (method, feature): the share, its 2.5%/97.5%
     interval, its mean rank with interval; and per pair of features the
     interval of their share difference (rows with ``other`` set)."""
     rows = _importance_rows(spark, folder)
     cols = ["weight_pounds"] + IMPORTANCE_FEATURES
-    rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    w = poisson1(uniform(F.concat_ws(":", F.col("birth_id").cast("string"), F.col("replicate").cast("string")), seed))
-    weighted = rows.select(*cols, "birth_id", rep).withColumn("_w", w.cast("double")).where(F.col("_w") > 0)
-    aggs = [F.sum("_w").alias("n")]
-    aggs += [F.sum(F.col("_w") * F.col(c)).alias(f"s_{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(F.col("_w") * F.col(a) * F.col(b)).alias(f"p_{i}_{j}")
-             for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    per_rep = weighted.groupBy("replicate").agg(*aggs).collect()  # one row per replicate
+    moments = {"n": F.lit(1.0)} | {f"s_{i}": F.col(c) for i, c in enumerate(cols)}
+    moments |= {f"p_{i}_{j}": F.col(a).cast("double") * F.col(b) for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i}
+    per_rep = replicate_sums(rows.select("birth_id", *[v.alias(n) for n, v in moments.items()]), "birth_id", list(moments),
+                             replicates, seed).collect()  # one row per replicate
     full = X.importance_shares(X.correlation_from_moments(rows.agg(*X.moment_sums(cols)).first(), len(cols)))
     samples: dict[str, list[np.ndarray]] = {m: [] for m in full}
     for r in per_rep:

@@ -10,6 +10,7 @@ from eventide.operators import evaluation as V
 from eventide.operators import models as M
 from eventide.operators import neural as NN
 from eventide.operators import regression as LR
+from eventide.operators.log_error import fit_log_error
 from eventide.plans import births, hockey, listings, titles, wealth
 
 
@@ -193,3 +194,9 @@ def test_log_error_fit_reaches_a_local_minimum(spark, sf001):
             if mu > 1e14:
                 break
     assert sse <= cur * 1.001
+
+
+def test_log_error_fit_tells_when_it_has_not_converged(spark, sf001):
+    rows = listings.complete(spark, sf001).where(F.col("target") > 0)
+    with pytest.raises(RuntimeError, match="still falls"):
+        fit_log_error(rows, listings.FEATURES, "target", steps=3)
