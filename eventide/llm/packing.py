@@ -4,7 +4,7 @@ A document fills as many of the longest windows as it can. What remains goes
 to the tier of the shortest window that holds it. Each tier is packed from the
 longest down, and the gap that a piece leaves in its window is filled from the
 shorter tiers, cutting the last piece where none fits. Sequences are dealt to
-steps of equal token counts, so every training step costs the same.
+steps of about equal token counts, so training steps cost nearly the same.
 """
 
 from __future__ import annotations
@@ -126,8 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str = "byte_bpe_50k.json", e
             for at in range(0, len(batch), 1000):
                 windows: list[list[Piece]] = []
                 part = batch.iloc[at:at + 1000]
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    ids = encode(text or "") + end
+                for doc_id, ids in zip(part["doc_id"], encode([t or "" for t in part["text"]])):
+                    ids += end
                     windows += packer.add(Piece(doc_id, 0, len(ids) // WIDTH, ids))
                 yield table(windows + list(packer.pack()))
         yield table(list(packer.pack(last=True)))

@@ -18,12 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.llm.merges import MergeTable
-from eventide.llm.tokens import WordCache
+from eventide.llm.tokens import WordCache, slices
 from eventide.session import ship_package
 
 SPACE = "▁"  # stands for a blank in pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")  # no piece crosses words
-SLICE_CHARS = 4_000_000  # characters that are split into words at a time
 MERGED_WORDS = 16_000    # words merged together; their arrays fit the processor's cache
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -107,19 +106,6 @@ class PieceVocabulary:
         return (raw if first in self.literal else raw.removeprefix(b" ")).decode("utf-8", "each_byte")
 
 
-def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
-    """The texts in order, a few at a time: about ``chars`` characters or one longer text."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > chars:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
 def load_vocabulary(file: str, folder: str | None = None) -> PieceVocabulary:
     """``file`` lies in ``folder``, by default the one TOKENIZER_DIR names."""
     return PieceVocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))

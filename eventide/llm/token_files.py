@@ -37,20 +37,20 @@ class Grammar:
     symbols: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, rounds: int = 4, least: int = 16, max_symbols: int = 65536) -> Grammar:
-        """Replace pairs that occur at least ``least`` times, the most frequent first."""
+    def of(cls, ids: np.ndarray, least: int = 16, max_rules: int = 65536, gain: float = 0.004) -> Grammar:
+        """Replace pairs that occur ``least`` times, the most frequent first, in
+        rounds until one shortens the sequence by less than ``gain`` of its length,
+        or there are ``max_rules`` rules."""
         base = int(ids.max()) + 1 if len(ids) else 0
         seq, lefts, rights = ids.astype(np.uint64), [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         known = base
-        for _ in range(rounds):
-            if len(seq) < 2 or known >= max_symbols:
-                break
+        while len(seq) > 1 and known - base < max_rules:
             pairs = seq[:-1] << np.uint64(32) | seq[1:]
             ordered = np.sort(pairs)
             starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
             counts = np.diff(np.append(starts, len(ordered)))
             often = np.flatnonzero(counts >= least)
-            often = often[np.argsort(-counts[often], kind="stable")][:max_symbols - known]
+            often = often[np.argsort(-counts[often], kind="stable")][:max_rules - (known - base)]
             if not len(often):
                 break
             chosen = ordered[starts[often]]
@@ -62,10 +62,12 @@ class Grammar:
             at = np.flatnonzero((rank < len(chosen)) & (rank < before) & (rank <= after))
             used, symbol = np.unique(rank[at], return_inverse=True)
             seq[at] = known + symbol
-            seq = np.delete(seq, at + 1)
+            size, seq = len(seq), np.delete(seq, at + 1)
             lefts.append(chosen[used] >> np.uint64(32))
             rights.append(chosen[used] & np.uint64(0xFFFFFFFF))
             known += len(used)
+            if len(at) < gain * size:
+                break
         left, right = np.concatenate(lefts).astype(np.int64), np.concatenate(rights).astype(np.int64)
         spans = np.ones(known, np.int64)
         done = base
@@ -121,8 +123,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str = "word_bp
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], encode([t or "" for t in batch["text"]])):
+                ids += end
                 if texts and size + len(ids) > 4 * block_tokens:
                     yield block()
                     doc_ids, texts, size, count = [], [], 0, count + 1

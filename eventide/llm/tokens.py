@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +16,7 @@ from eventide.session import ship_package
 UNIT = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 CACHED_WORDS = 600_000
+SLICE_CHARS = 1_000_000
 
 
 class WordCache:
@@ -40,27 +41,38 @@ class WordCache:
 
 
 class WordEncoder:
-    """Ids as little-endian 32-bit bytes, equal to encoding the whole text."""
+    """Ids as little-endian 32-bit bytes, equal to encoding each whole text."""
 
     def __init__(self, model: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores with tasks
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.words: dict[str, bytes] = {}
+        self.words = WordCache(self._ids, 2 * CACHED_WORDS)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
-
-    def encode(self, text: str) -> bytes:
-        if OTHER_SPACE.search(text):  # rare white space may join across words
-            return self._ids([text])[0]
-        units = UNIT.findall(text)
-        new = list(set(units).difference(self.words))
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words, new = {}, list(set(units))
-        self.words.update(zip(new, self._ids(new)))
-        return b"".join(map(self.words.__getitem__, units))
+        return [np.array(f.ids, "<u4").tobytes() for k in range(0, len(texts), 1000)
+                for f in self.tokenizer.encode_batch(texts[k:k + 1000], add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text in order; about SLICE_CHARS characters are cut into words at a time."""
+        for part in slices(texts):
+            joining = [bool(OTHER_SPACE.search(t)) for t in part]  # rare white space may join across words
+            ids = self.words.encode([[] if j else UNIT.findall(t) for t, j in zip(part, joining)])
+            yield from (self._ids([t])[0] if j else i for t, j, i in zip(part, joining, ids))
+
+
+def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """The texts in order, a few at a time: about ``chars`` characters or one longer text."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > chars:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
 
 
 @lru_cache(maxsize=2)
