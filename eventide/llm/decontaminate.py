@@ -55,6 +55,7 @@ def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, width: int = 5, bl
     spark = docs.sparkSession
     ship_package(spark)
     kind = dict(docs.dtypes)["doc_id"]
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))  # ids may repeat
 
     def covered_by(items: list[tuple[int, str]]) -> DataFrame:
         words = [word_hashes(text) for _, text in items]
@@ -85,10 +86,10 @@ def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, width: int = 5, bl
         def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = [best(text) for text in batch["text"]]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "item_id": pd.array([f[0] for f in found], "Int64"),
+                yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "item_id": pd.array([f[0] for f in found], "Int64"),
                                     "coverage": [f[1] for f in found]})
 
-        return docs.select("doc_id", "text").mapInPandas(judge, f"doc_id {kind}, item_id long, coverage double")
+        return rows.mapInPandas(judge, f"row long, doc_id {kind}, item_id long, coverage double")
 
     parts, block = [], []
     for row in benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
@@ -99,9 +100,9 @@ def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, width: int = 5, bl
     if block or not parts:
         parts.append(covered_by(block))
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("row")
     most = F.max(F.struct("coverage", (-F.col("item_id")).alias("item"))).alias("most")
-    return reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(most).select(
+    return reduce(DataFrame.unionByName, parts).groupBy("row").agg(F.first("doc_id").alias("doc_id"), most).select(
         "doc_id", (-F.col("most.item")).alias("item_id"), F.col("most.coverage").alias("coverage"))
 
 

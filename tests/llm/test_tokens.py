@@ -27,7 +27,7 @@ def test_words_encode_like_whole_texts(name):
     whole = Tokenizer.from_file(model(name))
     for text in TEXTS[1:]:
         want = whole.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text[:40]
+        assert np.frombuffer(b"".join(encoder.encode([text])), "<u4").tolist() == want, text[:40]
 
 
 @pytest.fixture(scope="module")
