@@ -1,23 +1,24 @@
 """Language-model scores from a probabilistic suffix tree.
 
 Symbols are the most frequent words, and for all other words a class by their
-ending. The tree holds variable-length contexts of symbols: a context is
-looked at only if it is frequent, and kept only if the symbols after it differ
-from those after its suffix. A word's probability is that of its symbol after
-the longest kept context, times that of the word within the symbol's class.
-
-Word counts cover the whole corpus and are never gathered in one place: blocks
-of documents send their vocabulary, and get the corpus counts of just those
-words back.
+ending. The tree holds contexts of no, one or two symbols: a longer context is
+looked at only if it occurs often enough, and kept only if the symbols after it
+differ from those after its suffix. A word's probability is that of its symbol
+after the longest kept context, times that of the word within the symbol's class.
+
+Contexts of one symbol fit a square table whose size the alphabet fixes. Those
+of two symbols grow in number with the corpus. They are counted, tested and
+kept in Spark tables, as word counts are: blocks of documents send what they
+hold, and get the corpus figures for just that back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from eventide.llm.shingles import mixed, words_and_endings
@@ -45,87 +46,71 @@ def symbols(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.
     return np.where(words == END, 0, classes)
 
 
-@dataclass
-class SuffixTree:
-    """Contexts by length; a context's code holds its symbols, the latest lowest."""
-
-    codes: list[np.ndarray]   # sorted, one array per length from 0 on
-    shares: list[np.ndarray]  # the smoothed distribution after each context
-
-    @staticmethod
-    def contexts(seq: np.ndarray, length: int) -> np.ndarray:
-        """The code of the ``length`` symbols before each place; texts start after END symbols."""
-        padded = np.concatenate((np.zeros(length, np.int64), seq[:-1] if length else seq))[:len(seq) + max(length - 1, 0)]
-        out = np.zeros(len(seq), np.int64)
-        for k in range(length):
-            out = out * ALPHABET + padded[k:k + len(seq)]
-        return out
-
-    def after(self, seq: np.ndarray) -> np.ndarray:
-        """The probability of each symbol after the longest kept context before it."""
-        out = self.shares[0][0][seq]
-        for length in range(1, len(self.codes)):
-            known = self.codes[length]
-            if len(known):
-                code = self.contexts(seq, length)
-                place = np.minimum(np.searchsorted(known, code), len(known) - 1)
-                out = np.where(known[place] == code, self.shares[length][place, seq], out)
-        return out
-
-    def parents(self, codes: np.ndarray, length: int) -> np.ndarray:
-        """The distribution after the longest kept proper suffix of each context."""
-        out = np.tile(self.shares[0][0], (len(codes), 1))
-        for shorter in range(1, length):
-            known, suffix = self.codes[shorter], codes % ALPHABET**shorter
-            if len(known):
-                place = np.minimum(np.searchsorted(known, suffix), len(known) - 1)
-                fits = known[place] == suffix
-                out[fits] = self.shares[shorter][place[fits]]
-        return out
-
-
-def grow_tree(texts: DataFrame, frequent: np.ndarray, depth: int, least_share: float, least_gain: float,
-              prior: float = 50.0) -> SuffixTree:
-    """Add contexts one symbol longer at a time.
-
-    At most 1/``least_share`` contexts of a length are frequent enough to
-    count, which bounds what tasks return and what they are sent. One is kept
-    if it saves ``least_gain`` nats over its suffix on the training texts."""
-    tree, candidates = SuffixTree([], []), np.zeros(1, np.int64)
-    for length in range(depth + 1):
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            found = np.zeros((len(candidates), ALPHABET), np.int64)
-            for batch in batches:
-                for text in batch["text"]:
+def contexts(seq: np.ndarray) -> np.ndarray:
+    """The two symbols before each place as one number; texts start after two ends."""
+    before = np.concatenate((np.zeros(2, np.int64), seq))
+    return before[:len(seq)] * ALPHABET + before[1:len(seq) + 1]
+
+
+def single_contexts(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How often each symbol follows each other one, as a square table."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(ALPHABET**2, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                seq = symbols(*tokens(text), frequent)
+                found += np.bincount(contexts(seq) % ALPHABET * ALPHABET + seq, minlength=ALPHABET**2)
+        pair = np.flatnonzero(found)
+        yield pd.DataFrame({"pair": pair, "n": found[pair]})
+
+    counts = np.zeros(ALPHABET**2)
+    for r in texts.mapInPandas(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[r["pair"]] = r["n"]
+    return counts.reshape(ALPHABET, ALPHABET)
+
+
+def single_shares(counts: np.ndarray, least_gain: float, prior: float) -> np.ndarray:
+    """Each symbol's probability after one symbol, or after none where that tells too little."""
+    none = (counts.sum(axis=0) + 1) / (counts.sum() + ALPHABET)
+    one = (counts + prior * none) / (counts.sum(axis=1, keepdims=True) + prior)
+    keep = (counts * np.log(one / none)).sum(axis=1, keepdims=True) >= least_gain
+    return np.where(keep, one, none)
+
+
+def double_contexts(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray, shares: np.ndarray,
+                    least_count: int, least_gain: float, prior: float) -> DataFrame:
+    """The probability of each symbol after each kept context of two, for the blocks that hold both.
+
+    ``place`` is the context and the symbol as one number."""
+    often = counts >= least_count
+    often[0, 0] = counts[:, 0].sum() >= least_count  # every text starts there
+    often = often.ravel()
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, rows in batch.groupby("block"):
+                places, learned = [], []
+                for text, apart in zip(rows["text"], rows["held_out"]):
                     seq = symbols(*tokens(text), frequent)
-                    code = tree.contexts(seq, length)
-                    place = np.minimum(np.searchsorted(candidates, code), len(candidates) - 1)
-                    fits = candidates[place] == code
-                    np.add.at(found, (place[fits], seq[fits]), 1)
-            row, symbol = np.nonzero(found)
-            yield pd.DataFrame({"row": row, "symbol": symbol, "n": found[row, symbol]})
-
-        counts = np.zeros((len(candidates), ALPHABET))
-        for r in (texts.mapInPandas(count, "row long, symbol long, n long")
-                  .groupBy("row", "symbol").agg(F.sum("n").alias("n")).toLocalIterator()):
-            counts[r["row"], r["symbol"]] = r["n"]
-        totals = counts.sum(axis=1, keepdims=True)
-        if length == 0:
-            all_tokens = totals.sum()
-            shares = (counts + 1) / (totals + ALPHABET)
-            keep = np.ones(1, bool)
-        else:
-            parent = tree.parents(candidates, length)
-            shares = (counts + prior * parent) / (totals + prior)
-            keep = (counts * np.log(shares / parent)).sum(axis=1) >= least_gain
-        tree.codes.append(candidates[keep])
-        tree.shares.append(shares[keep])
-        # A context and the symbol after it make the next longer context.
-        row, symbol = np.nonzero(counts >= max(2.0, least_share * all_tokens))
-        candidates = np.unique(candidates[row] * ALPHABET + symbol)
-        if not len(candidates):
-            break
-    return tree
+                    before = contexts(seq)
+                    place = (before * ALPHABET + seq)[often[before]]
+                    places.append(place)
+                    learned.append(np.full(len(place), not apart))
+                place, at = np.unique(np.concatenate(places), return_inverse=True)
+                yield pd.DataFrame({"block": block, "place": place, "n": np.bincount(at, np.concatenate(learned), len(place)).astype(int)})
+
+    suffix = blocks.sparkSession.createDataFrame(pa.table({
+        "suffix": np.arange(ALPHABET**2, dtype=np.int32), "shorter": shares.ravel()}))
+    found = (blocks.mapInPandas(follow, "block long, place int, n int")
+             .withColumn("context", F.floor(F.col("place") / ALPHABET).cast("int")).repartition("context")
+             .withColumn("suffix", F.col("place") % ALPHABET**2).join(F.broadcast(suffix), "suffix"))
+    context, place = Window.partitionBy("context"), Window.partitionBy("context", "place")
+    share = (F.col("times") + prior * F.col("shorter")) / (F.sum("n").over(context) + prior)
+    gain = F.when(F.col("first"), F.col("times") * F.ln(F.col("share") / F.col("shorter")))
+    return (found.withColumn("times", F.sum("n").over(place))
+            .withColumn("first", F.row_number().over(place.orderBy("block")) == 1)
+            .withColumn("share", share).withColumn("gain", F.sum(gain).over(context))
+            .where(F.col("gain") >= least_gain).select("block", "place", "share"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -133,11 +118,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def score_texts(docs: DataFrame, depth: int = 2, least_share: float = 0.001, least_gain: float = 50.0,
+def score_texts(docs: DataFrame, least_count: int = 100, least_gain: float = 20.0, prior: float = 50.0,
                 rows_per_block: int = 5000) -> DataFrame:
     """Log10 probability of every text under the tree, and under word counts alone.
 
-    The model learns from the documents that are not ``held_out``. A text is
+    The model learns from the documents that are not ``held_out``. A context of
+    two symbols is tested if it occurs ``least_count`` times there, and any
+    context is kept if it saves ``least_gain`` nats over its suffix; ``prior``
+    is the weight of the suffix in its probabilities. A text is
     its words, A-Z lower-cased, and an end; a null or empty text is the end
     alone. Rows that repeat count repeatedly; a row without id is learned
     from. Only ``doc_id`` and ``text`` are read; an empty table gives an empty result.
@@ -162,7 +150,9 @@ def score_texts(docs: DataFrame, depth: int = 2, least_share: float = 0.001, lea
     words = counted.where("first and total > 0")
     top = words.where(F.col("word") != int(END)).orderBy(F.desc("total"), "word").limit(FREQUENT).select("word").collect()
     frequent = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-    tree = grow_tree(blocks.where("not held_out").select("text"), frequent, depth, least_share, least_gain)
+    counts = single_contexts(blocks.where("not held_out").select("text"), frequent)
+    shares = single_shares(counts, least_gain, prior)
+    longer = double_contexts(blocks, frequent, counts, shares, least_count, least_gain, prior)
 
     # Size and vocabulary of each symbol: endings are pairs of bytes, so few rows come back.
     own = words.where(F.col("word").isin([r["word"] for r in top] + [int(END)]))
@@ -179,22 +169,31 @@ def score_texts(docs: DataFrame, depth: int = 2, least_share: float = 0.001, lea
     single = np.arange(ALPHABET) <= FREQUENT
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        words, first = np.unique(known["word"].to_numpy(np.int64).view(np.uint64), return_index=True)
-        totals = known["total"].to_numpy()[first]
+        is_word = known["share"].isna().to_numpy()
+        words, first = np.unique(known["key"].to_numpy(np.int64)[is_word].view(np.uint64), return_index=True)
+        totals = known["total"].to_numpy()[is_word][first]
+        places, first = np.unique(np.append(known["key"].to_numpy(np.int64)[~is_word], -1), return_index=True)
+        after_two = np.append(known["share"].to_numpy()[~is_word], 0.0)[first]
         out = []
         for doc_id, text, apart in zip(rows["doc_id"], rows["text"], rows["held_out"]):
             found, endings = tokens(text)
             n, seq = totals[np.searchsorted(words, found)], symbols(found, endings, frequent)
+            before = contexts(seq)
+            place = before * ALPHABET + seq
+            at = np.minimum(np.searchsorted(places, place), len(places) - 1)
+            after = np.where(places[at] == place, after_two[at], shares[before % ALPHABET, seq])
             # Absolute discounting leaves a share of each class to words not seen before.
             size = np.maximum(sizes[seq], 1)
             within = np.where(n > 0, (n - DISCOUNT) / size, np.where(sizes[seq] > 0, DISCOUNT * kinds[seq] / size, 1.0))
             within = np.where(single[seq], 1.0, within)
             out.append((doc_id, apart, len(found), int((n > 0).sum()), all_tokens,
                         float(np.log10((n + 1) / (all_tokens + all_words + 1)).sum()),
-                        float(np.log10(tree.after(seq) * within).sum())))
+                        float(np.log10(after * within).sum())))
         return pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.groupBy("block").cogroup(counted.select("block", "word", "total").groupBy("block")).applyInPandas(
+    known = counted.select("block", F.col("word").alias("key"), "total", F.lit(None).cast("double").alias("share")).union(
+        longer.select("block", F.col("place").cast("long"), F.lit(0).cast("long"), "share"))
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
