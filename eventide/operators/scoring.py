@@ -12,7 +12,9 @@ import os
 import xml.etree.ElementTree as ET
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from eventide.session import write_text
 
 RESOURCES = os.path.join(os.path.dirname(os.path.dirname(__file__)), "resources")
 NATALITY_PMML = os.path.join(RESOURCES, "natality.pmml")
@@ -34,9 +36,12 @@ class LinearSpec:
         return names
 
 
-def read_pmml(path: str) -> LinearSpec:
-    """Coefficients of a PMML RegressionModel. Other model types are rejected."""
-    root = ET.parse(path).getroot()
+def read_pmml(path: str, spark: SparkSession | None = None) -> LinearSpec:
+    """Coefficients of a PMML RegressionModel. Other model types are rejected.
+
+    With ``spark`` the file is read from the store that Spark resolves ``path``
+    to, else from the local disk, as for models that come with this package."""
+    root = ET.fromstring(spark.read.text(path, wholetext=True).first()[0].encode()) if spark else ET.parse(path).getroot()
     ns = root.tag[: root.tag.index("}") + 1] if root.tag.startswith("{") else ""
     models = [el for el in root if el.tag.startswith(ns) and el.tag[len(ns):] not in
               ("Header", "DataDictionary", "MiningBuildTask", "TransformationDictionary", "Extension")]
@@ -67,8 +72,8 @@ def read_pmml(path: str) -> LinearSpec:
     return spec
 
 
-def write_pmml(spec: LinearSpec, path: str, description: str = "") -> str:
-    """Export a linear or logistic spec as a PMML 4.3 RegressionModel."""
+def write_pmml(spark: SparkSession, spec: LinearSpec, path: str, description: str = "") -> str:
+    """Export a linear or logistic spec as a PMML 4.3 RegressionModel, to any store that Spark writes to."""
     fn = "regression" if spec.link == "identity" else "classification"
     lines = ['<?xml version="1.0" encoding="UTF-8"?>',
              '<PMML xmlns="http://www.dmg.org/PMML-4_3" version="4.3">',
@@ -84,9 +89,7 @@ def write_pmml(spec: LinearSpec, path: str, description: str = "") -> str:
     lines += [f'      <CategoricalPredictor name="{n}" value="{v}" coefficient="{c!r}"/>'
               for (n, v), c in spec.categorical.items()]
     lines += ["    </RegressionTable>", "  </RegressionModel>", "</PMML>"]
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("\n".join(lines) + "\n")
+    write_text(spark, path, "\n".join(lines) + "\n")
     return path
 
 

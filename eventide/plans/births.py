@@ -257,7 +257,7 @@ def train_publish_weight_model(spark, folder, model_root=None):
                             LinearRegression(solver="normal", regParam=0.0)])
     model = pipe.fit(rows)
     model.write().overwrite().save(os.path.join(root, "spark-model"))
-    write_pmml(M.linear_spec(model.stages[-1], MODEL_INPUTS, target="weight_pounds"),
+    write_pmml(spark, M.linear_spec(model.stages[-1], MODEL_INPUTS, target="weight_pounds"),
                os.path.join(root, "model.pmml"), "Linear model of birth weight")
     reloaded = PipelineModel.load(os.path.join(root, "spark-model"))
     return reloaded.transform(rows).select("birth_id", "prediction")

@@ -78,10 +78,20 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     Later steps then start from files that every executor sees, so a lost
     executor never makes Spark repeat the work before this point."""
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a small text file in the file system that Spark resolves ``path`` to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(target, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files``
     would). The zip lies on the driver's own disk; ``addPyFile`` sends it to

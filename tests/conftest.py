@@ -36,3 +36,14 @@ def tables(spark, tmp_path):
             df.write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
         return str(tmp_path)
     return make
+
+
+@pytest.fixture
+def default_store(spark, tmp_path):
+    """A folder of the default file system whose path means nothing on the local disk."""
+    link = "fs.viewfs.mounttable.shared.link./store"
+    spark.conf.set("fs.defaultFS", "viewfs://shared/")
+    spark.conf.set(link, tmp_path.as_uri())
+    yield "/store"
+    spark.conf.unset("fs.defaultFS")
+    spark.conf.unset(link)

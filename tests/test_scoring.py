@@ -37,10 +37,9 @@ def test_other_model_types_are_rejected(tmp_path):
         read_pmml(str(path))
 
 
-def test_pmml_round_trip(tmp_path):
+def test_pmml_round_trip(spark, default_store):
     spec = read_pmml(NATALITY_PMML)
-    out = write_pmml(spec, str(tmp_path / "m.pmml"))
-    again = read_pmml(out)
+    again = read_pmml(write_pmml(spark, spec, f"{default_store}/models/m.pmml"), spark)
     assert again.intercept == spec.intercept and again.numeric == spec.numeric
     assert again.categorical == spec.categorical
 

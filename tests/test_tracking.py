@@ -97,6 +97,13 @@ def test_ingest_is_idempotent_under_replays_and_restarts(spark, tmp_path):
     assert I.read_archive(spark, paths.archive).count() == 4
 
 
+def test_replayed_rows_are_found_in_the_default_store(spark, default_store):
+    rows = spark.createDataFrame([("a", T0.date()), ("b", T0.date())], "msg_id string, day date")
+    for _ in range(2):
+        I.append_new(rows, f"{default_store}/events")
+    assert spark.read.parquet(f"{default_store}/events").count() == 2
+
+
 def test_session_time_matches_starts_to_next_end(spark):
     def ev(user, t, kind, seq):
         return (user, dt.datetime(2026, 3, 1, 23, 0) + dt.timedelta(minutes=t), kind, seq)
