@@ -79,12 +79,10 @@ def single_shares(counts: np.ndarray, least_gain: float, prior: float) -> np.nda
 
 def double_contexts(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray, shares: np.ndarray,
                     least_count: int, least_gain: float, prior: float) -> DataFrame:
-    """The probability of each symbol after each kept context of two, for the blocks that hold both.
+    """How often each symbol follows each kept context of two, for the blocks that hold both.
 
     ``place`` is the context and the symbol as one number."""
-    often = counts >= least_count
-    often[0, 0] = counts[:, 0].sum() >= least_count  # every text starts there
-    often = often.ravel()
+    often = counts.ravel() >= least_count
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,18 +97,21 @@ def double_contexts(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray,
                 place, at = np.unique(np.concatenate(places), return_inverse=True)
                 yield pd.DataFrame({"block": block, "place": place, "n": np.bincount(at, np.concatenate(learned), len(place)).astype(int)})
 
-    suffix = blocks.sparkSession.createDataFrame(pa.table({
-        "suffix": np.arange(ALPHABET**2, dtype=np.int32), "shorter": shares.ravel()}))
-    found = (blocks.mapInPandas(follow, "block long, place int, n int")
-             .withColumn("context", F.floor(F.col("place") / ALPHABET).cast("int")).repartition("context")
-             .withColumn("suffix", F.col("place") % ALPHABET**2).join(F.broadcast(suffix), "suffix"))
-    context, place = Window.partitionBy("context"), Window.partitionBy("context", "place")
-    share = (F.col("times") + prior * F.col("shorter")) / (F.sum("n").over(context) + prior)
-    gain = F.when(F.col("first"), F.col("times") * F.ln(F.col("share") / F.col("shorter")))
-    return (found.withColumn("times", F.sum("n").over(place))
-            .withColumn("first", F.row_number().over(place.orderBy("block")) == 1)
-            .withColumn("share", share).withColumn("gain", F.sum(gain).over(context))
-            .where(F.col("gain") >= least_gain).select("block", "place", "share"))
+    place = Window.partitionBy("place")
+    found = cut_lineage(blocks.mapInPandas(follow, "block long, place int, n int").select(
+        "block", "place", F.sum("n").over(place).alias("times"),
+        (F.row_number().over(place.orderBy("block")) == 1).alias("first")), "context-counts")
+    context = F.floor(F.col("place") / ALPHABET).cast("int").alias("context")
+    pairs = blocks.sparkSession.createDataFrame(pa.table({
+        "pair": np.arange(ALPHABET**2, dtype=np.int32), "total": counts.ravel(), "shorter": shares.ravel()}))
+    share = (F.col("times") + prior * F.col("shorter")) / (F.col("total") + prior)
+    kept = (found.where("first and times > 0").select("times", context, (F.col("place") % ALPHABET**2).alias("suffix"))
+            .join(F.broadcast(pairs.select(F.col("pair").alias("context"), "total")), "context")
+            .join(F.broadcast(pairs.select(F.col("pair").alias("suffix"), "shorter")), "suffix")
+            .groupBy("context").agg(F.sum(F.col("times") * F.ln(share / F.col("shorter"))).alias("gain"))
+            .where(F.col("gain") >= least_gain).select("context"))
+    # Both small tables have a row per pair of symbols at most.
+    return found.select("block", "place", "times", context).join(F.broadcast(kept), "context", "left_semi").drop("context")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -152,6 +153,7 @@ def score_texts(docs: DataFrame, least_count: int = 100, least_gain: float = 20.
     frequent = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
     counts = single_contexts(blocks.where("not held_out").select("text"), frequent)
     shares = single_shares(counts, least_gain, prior)
+    counts[0, 0] = counts[:, 0].sum()  # as a context: every text starts after two ends
     longer = double_contexts(blocks, frequent, counts, shares, least_count, least_gain, prior)
 
     # Size and vocabulary of each symbol: endings are pairs of bytes, so few rows come back.
@@ -169,11 +171,11 @@ def score_texts(docs: DataFrame, least_count: int = 100, least_gain: float = 20.
     single = np.arange(ALPHABET) <= FREQUENT
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        is_word = known["share"].isna().to_numpy()
+        is_word = known["is_word"].to_numpy(bool)
         words, first = np.unique(known["key"].to_numpy(np.int64)[is_word].view(np.uint64), return_index=True)
         totals = known["total"].to_numpy()[is_word][first]
         places, first = np.unique(np.append(known["key"].to_numpy(np.int64)[~is_word], -1), return_index=True)
-        after_two = np.append(known["share"].to_numpy()[~is_word], 0.0)[first]
+        times = np.append(known["total"].to_numpy()[~is_word], 0)[first]
         out = []
         for doc_id, text, apart in zip(rows["doc_id"], rows["text"], rows["held_out"]):
             found, endings = tokens(text)
@@ -181,7 +183,8 @@ def score_texts(docs: DataFrame, least_count: int = 100, least_gain: float = 20.
             before = contexts(seq)
             place = before * ALPHABET + seq
             at = np.minimum(np.searchsorted(places, place), len(places) - 1)
-            after = np.where(places[at] == place, after_two[at], shares[before % ALPHABET, seq])
+            after = shares[before % ALPHABET, seq]
+            after = np.where(places[at] == place, (times[at] + prior * after) / (counts.ravel()[before] + prior), after)
             # Absolute discounting leaves a share of each class to words not seen before.
             size = np.maximum(sizes[seq], 1)
             within = np.where(n > 0, (n - DISCOUNT) / size, np.where(sizes[seq] > 0, DISCOUNT * kinds[seq] / size, 1.0))
@@ -191,8 +194,8 @@ def score_texts(docs: DataFrame, least_count: int = 100, least_gain: float = 20.
                         float(np.log10(after * within).sum())))
         return pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    known = counted.select("block", F.col("word").alias("key"), "total", F.lit(None).cast("double").alias("share")).union(
-        longer.select("block", F.col("place").cast("long"), F.lit(0).cast("long"), "share"))
+    known = counted.select("block", F.col("word").alias("key"), "total", F.lit(True).alias("is_word")).union(
+        longer.select("block", F.col("place").cast("long"), "times", F.lit(False)))
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
