@@ -148,3 +148,18 @@ def test_event_types_are_filtered_before_the_first_shuffle(spark, tables):
     lowest = plan.rindex("Aggregate [")  # the de-duplication; the plan prints inputs below
     assert "Kill" in plan[lowest:].split("\n", 1)[1]
     assert "message#" not in plan[lowest:].split("\n", 1)[0]
+
+
+def _topic_of_files(spark, tables):
+    """The topic stored as a folder of three files: two valid messages, a copy of one, and a broken one."""
+    rows = [("a", T0, None, _payload(eventType="Login", eventVersion="V1", userID=1)),
+            ("a", T0, None, _payload(eventType="Login", eventVersion="V1", userID=1)),
+            ("b", T0 + dt.timedelta(minutes=5), {"region": "eu-west"}, _payload(eventType="Kill", eventVersion="V1")),
+            ("c", T0, None, b'{"eventType":"Log')]  # cut off, made up for the test
+    return tables(event_messages=_msg(spark, rows).repartition(3))
+
+
+def test_archive_reads_a_topic_of_several_files(spark, tables):
+    got = tracking.archive_raw_payloads(spark, _topic_of_files(spark, tables)).collect()
+    assert sorted((r.msg_id, r.window_start) for r in got) == [
+        ("a", T0), ("a", T0), ("b", T0 + dt.timedelta(minutes=5)), ("c", T0)]
