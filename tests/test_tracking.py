@@ -163,3 +163,8 @@ def test_archive_reads_a_topic_of_several_files(spark, tables):
     got = tracking.archive_raw_payloads(spark, _topic_of_files(spark, tables)).collect()
     assert sorted((r.msg_id, r.window_start) for r in got) == [
         ("a", T0), ("a", T0), ("b", T0 + dt.timedelta(minutes=5)), ("c", T0)]
+
+
+def test_ingest_reads_a_topic_of_several_files(spark, tables):
+    got = tracking.ingest_tracking_stream(spark, _topic_of_files(spark, tables)).collect()
+    assert sorted((r.msg_id, r.eventType) for r in got) == [("a", "Login"), ("b", "Kill")]
