@@ -168,3 +168,8 @@ def test_archive_reads_a_topic_of_several_files(spark, tables):
 def test_ingest_reads_a_topic_of_several_files(spark, tables):
     got = tracking.ingest_tracking_stream(spark, _topic_of_files(spark, tables)).collect()
     assert sorted((r.msg_id, r.eventType) for r in got) == [("a", "Login"), ("b", "Kill")]
+
+
+def test_late_windows_read_a_topic_of_several_files(spark, tables):
+    got = tracking.close_late_windows(spark, _topic_of_files(spark, tables)).collect()
+    assert [(r.window_start, r.messages) for r in got] == [(T0, 3)]  # the last window is still open
