@@ -173,3 +173,8 @@ def test_ingest_reads_a_topic_of_several_files(spark, tables):
 def test_late_windows_read_a_topic_of_several_files(spark, tables):
     got = tracking.close_late_windows(spark, _topic_of_files(spark, tables)).collect()
     assert [(r.window_start, r.messages) for r in got] == [(T0, 3)]  # the last window is still open
+
+
+def test_rejects_come_from_a_topic_of_several_files(spark, tables):
+    got = tracking.quarantine_bad_messages(spark, _topic_of_files(spark, tables)).collect()
+    assert [(r.msg_id, r.reason) for r in got] == [("c", "not_json")]
