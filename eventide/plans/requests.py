@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scoring import NATALITY_PMML, read_pmml, request_features, score_requests
 from eventide.session import new_run_folder, use_utc
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_path
 from eventide.streaming import ingest as I
 from eventide.streaming import scoring as SS
 
@@ -32,7 +32,7 @@ def score_request_stream(spark, folder, model_path=NATALITY_PMML):
     use_utc(spark)
     spec = read_pmml(model_path)
     root = new_run_folder(spark, "request-stream")
-    src = SS.read_requests(spark, folder, "score_requests.parquet").where(
+    src = SS.read_requests(spark, stream_path(folder, "score_requests"), "*").where(
         (F.col("channel") == "stream") & (F.col("model") == "natality") & F.col("attributes").isNotNull())
     out = SS.score_attribute_messages(src, spec, ALIASES)
     path = I.run_to_files(out, os.path.join(root, "predictions"), os.path.join(root, "_checkpoint"))

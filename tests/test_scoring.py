@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from eventide.operators import prep as P
 from eventide.operators.scoring import (NATALITY_PMML, linear_score, read_pmml, request_features,
                                         score_requests, write_pmml)
+from eventide.plans.requests import score_request_stream
+from eventide.streaming.scoring import REQUEST_SCHEMA
 
 
 def test_published_model_single_prediction(spark):
@@ -65,3 +67,11 @@ def test_requests_from_body_or_query_string(spark):
     assert out["b"]["success"] and out["b"]["prediction"] == pytest.approx(7.546830, abs=1e-6)
     assert not out["c"]["success"] and out["c"]["prediction"] is None
     assert not out["d"]["success"]
+
+
+def test_request_stream_reads_a_table_of_several_files(spark, tables):
+    # made-up requests for the test
+    rows = [(str(i), None, channel, "natality", None, None, {"year": "2000"}) for i, channel in enumerate(["stream", "stream", "http"])]
+    folder = tables(score_requests=spark.createDataFrame(rows, REQUEST_SCHEMA).repartition(3))
+    got = score_request_stream(spark, folder).collect()
+    assert sorted((r.request_id, r.prediction) for r in got) == [("0", None), ("1", None)]
