@@ -178,3 +178,8 @@ def test_late_windows_read_a_topic_of_several_files(spark, tables):
 def test_rejects_come_from_a_topic_of_several_files(spark, tables):
     got = tracking.quarantine_bad_messages(spark, _topic_of_files(spark, tables)).collect()
     assert [(r.msg_id, r.reason) for r in got] == [("c", "not_json")]
+
+
+def test_relay_reads_a_topic_of_several_files(spark, tables):
+    got = tracking.tag_messages(spark, _topic_of_files(spark, tables)).collect()
+    assert sorted((r.msg_id, r.attributes["EventType"]) for r in got) == [("a", "Login"), ("b", "Kill")]
