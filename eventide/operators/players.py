@@ -6,14 +6,18 @@ costs no more than any other after the first aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from eventide.functions.hashing import uniform
 from eventide.operators import models as M
+from eventide.session import cut_lineage, ship_package
+
+SEED_ROWS = 4_000
 
 
 # ---- archetypes ----
@@ -24,6 +28,59 @@ def count_types(events: DataFrame, types: Sequence[str]) -> DataFrame:
     return counted.agg(*[F.count_if(F.col("eventType") == t).alias(t) for t in types])
 
 
+def gaps(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances to the centres, each less the squared length of the row."""
+    return (centres ** 2).sum(-1) - 2 * x @ centres.T
+
+
+def spread_centres(rows: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """``k`` of the rows, each drawn by its squared distance to those before (k-means++)."""
+    found, far = [], np.ones(len(rows))
+    for _ in range(k):
+        chance = weights * far
+        chance = chance if chance.sum() > 0 else weights
+        found.append(rows[random.choice(len(rows), p=chance / chance.sum())])
+        gap = ((rows - found[-1]) ** 2).sum(1)
+        far = gap if len(found) == 1 else np.minimum(far, gap)
+    return np.array(found)
+
+
+def best_centres(rows: DataFrame, cols: list[str], weight: str, k: int, starts: int, seed: int, steps: int = 200) -> np.ndarray:
+    """The centres with the least squared distances of several k-means runs.
+
+    All runs advance together: one pass over the rows is a step of each run that
+    still changes. Starting centres come from ``SEED_ROWS`` random rows; the
+    steps use every row. Each partition returns one small array of sums."""
+    ship_package(rows.sparkSession)
+    drawn = (rows.select(*cols, weight).orderBy(uniform(F.concat_ws("|", *cols), seed), *cols).limit(SEED_ROWS)
+             .toPandas().to_numpy(float))
+    random = np.random.default_rng(seed)
+    centres = np.array([spread_centres(drawn[:, :-1], drawn[:, -1], k, random) for _ in range(starts)])
+    costs, moving, width = np.full(starts, np.inf), np.arange(starts), len(cols)
+    for _ in range(steps):
+        now = centres[moving]
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total, cost = np.zeros((len(now) * k, width + 1)), np.zeros(len(now))
+            for batch in batches:
+                x, w = batch[cols].to_numpy(float), batch[weight].to_numpy(float)
+                gap = gaps(x, now.reshape(-1, width)).reshape(len(x), len(now), k)
+                member = (gap.argmin(2)[:, :, None] == np.arange(k)) * w[:, None, None]
+                total += member.reshape(len(x), -1).T @ np.column_stack((x, np.ones(len(x))))
+                cost += w @ (gap.min(2) + (x ** 2).sum(1)[:, None])
+            yield pd.DataFrame({"total": [total.tobytes()], "cost": [cost.tobytes()]})
+
+        parts = rows.select(*cols, weight).mapInPandas(add, "total binary, cost binary").toPandas()
+        total = sum(np.frombuffer(t) for t in parts["total"]).reshape(len(now), k, width + 1)
+        costs[moving] = sum(np.frombuffer(c) for c in parts["cost"])
+        size = total[:, :, -1:]
+        centres[moving] = np.where(size > 0, total[:, :, :-1] / np.maximum(size, 1), now)  # weights are counts
+        moving = moving[(centres[moving] != now).any((1, 2))]
+        if not len(moving):
+            break
+    return centres[costs.argmin()]
+
+
 def archetypes(counts: DataFrame, types: Sequence[str], k: int = 7, starts: int = 12, seed: int = 42) -> DataFrame:
     """Add ``archetype`` (1 to ``k``, the largest group first) to users with counts.
 
@@ -38,13 +95,15 @@ def archetypes(counts: DataFrame, types: Sequence[str], k: int = 7, starts: int
     if scaled.limit(k).count() < k or not kept:
         named = scaled.withColumn("prediction", F.struct(*types))
     else:
-        rows = VectorAssembler(inputCols=[f"x_{t}" for t in kept], outputCol="features").transform(scaled).cache()
+        cols = [f"x_{t}" for t in kept]
+        rows = cut_lineage(scaled, "behaviours")
+        centres = best_centres(rows, cols, "users", k, starts, seed)
 
-        def fit(start: int):
-            return KMeans(k=k, seed=seed + start, maxIter=200, tol=0.0, weightCol="users").fit(rows)
+        def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(prediction=gaps(batch[cols].to_numpy(float), centres).argmin(1))
 
-        best = min(M.sweep(fit, list(range(starts)), parallelism=4), key=lambda m: m.summary.trainingCost)
-        named = best.transform(rows).drop("features")
+        named = rows.mapInPandas(label, StructType([*rows.schema.fields, StructField("prediction", LongType())]))
     order = Window.orderBy(F.desc("size"), "first_user")  # one row per archetype
     sizes = named.groupBy("prediction").agg(F.sum("users").alias("size"), F.min("first_user").alias("first_user"))
     numbers = sizes.select("prediction", F.row_number().over(order).alias("archetype"))

@@ -106,3 +106,12 @@ def test_purchase_chances_know_nothing_of_the_future_and_rank_buyers(spark):
     bought = [r.purchased for r in rows]
     assert sum(bought) >= 100
     assert auc([r.probability for r in rows], bought) >= auc([sizes[r.userID] for r in rows], bought) - 0.02
+
+
+def test_best_centres_are_weighted_means_of_the_groups(spark):
+    draw = np.random.default_rng(2)
+    rows = [(float(x), float(y), float(draw.integers(1, 4))) for m in (0, 50, 100) for x, y in draw.normal(m, 1, (40, 2))]
+    got = P.best_centres(spark.createDataFrame(rows, "a double, b double, users double").repartition(3), ["a", "b"], "users", 3, 4, 1)
+    groups = np.array(rows).reshape(3, 40, 3)
+    want = [np.average(g[:, :2], axis=0, weights=g[:, 2]) for g in groups]
+    assert np.allclose(got[np.argsort(got[:, 0])], want)
