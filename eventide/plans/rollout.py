@@ -11,18 +11,32 @@ from pyspark.sql import functions as F
 from eventide.operators import experiments as EX
 from eventide.operators import kpis as K
 from eventide.plans import tracking as TR
+from eventide.session import cut_lineage
 
 RELEASE = dt.datetime(2026, 3, 15)
 PRE = (dt.date(2026, 3, 1), dt.date(2026, 3, 14))
 POST = (dt.date(2026, 3, 15), dt.date(2026, 3, 30))
 
 
-def _events(spark, folder, per_payload=False, types=()):
-    return TR.kpi_events(spark, folder, per_payload=per_payload, types=types)
+def _events(spark, folder):
+    """One narrow row per message, stored: groups and metrics both read it, and payloads are parsed once."""
+    events = TR.kpi_events(spark, folder, per_payload=False)
+    return cut_lineage(events.select("msg_id", "userID", "client_time", "eventType", "deviceType", "region",
+                                     K.payload_key(F.col("message")).alias("payload_key")), "rollout-events")
+
+
+def _per_payload(events):
+    """Client retries collapsed. All columns come from the payload, so whole rows are compared,
+    which needs no sort."""
+    return events.select("payload_key", "userID", "client_time", "eventType").distinct()
+
+
+def _groups(events):
+    return EX.rollout_groups(events, RELEASE, 7)
 
 
 def rollout_groups(spark, folder):
-    return EX.rollout_groups(_events(spark, folder), RELEASE, 7)
+    return _groups(TR.kpi_events(spark, folder, per_payload=False))
 
 
 def adoption_rate(spark, folder):
@@ -30,23 +44,24 @@ def adoption_rate(spark, folder):
 
 
 def group_balance(spark, folder):
-    groups = rollout_groups(spark, folder)
-    ev = _events(spark, folder).dropDuplicates(["msg_id"])
+    events = _events(spark, folder)
+    ev = events.dropDuplicates(["msg_id"])
     device = EX.most_frequent(ev.select("userID", K.platform(F.col("deviceType")).alias("device")),
                               "userID", "device")
     region = EX.most_frequent(ev.select("userID", "region"), "userID", "region")
-    return EX.group_balance(groups, {"device": device, "region": region})
+    return EX.group_balance(_groups(events), {"device": device, "region": region})
 
 
 def daily_group_metric(spark, folder):
-    groups = rollout_groups(spark, folder)
-    return EX.daily_group_metric(_events(spark, folder, per_payload=True), groups).select(
+    events = _events(spark, folder)
+    return EX.daily_group_metric(_per_payload(events), _groups(events)).select(
         "day", "group", "active", "sessions", "metric")
 
 
 def pre_post_totals(spark, folder):
-    groups = rollout_groups(spark, folder)
-    return EX.pre_post_totals(_events(spark, folder, per_payload=True, types=("SessionStart",)), groups, RELEASE, 14)
+    events = _events(spark, folder)
+    starts = _per_payload(events.where(F.col("eventType") == "SessionStart"))
+    return EX.pre_post_totals(starts, _groups(events), RELEASE, 14)
 
 
 def causal_impact(spark, folder):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.distributions import student_t_quantile
 from eventide.operators import experiments as EX
+from eventide.plans import rollout
 
 
 def _users(spark):
@@ -40,3 +41,8 @@ def test_density_integrates_to_one(spark):
 def test_student_t_quantile():
     assert student_t_quantile(0.975, 12) == pytest.approx(2.178813, abs=1e-5)
     assert student_t_quantile(0.5, 3) == pytest.approx(0.0, abs=1e-9)
+
+
+def test_metric_reads_stored_events_instead_of_parsing_twice(spark, sf001):
+    plan = rollout.daily_group_metric(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse_json" not in plan and "payload#" not in plan
