@@ -23,6 +23,7 @@ from eventide.session import cut_lineage, ship_package
 CELL_POINTS = 2_000      # points that a cell should hold
 MOST_PIVOTS = 2_048
 BLOCK_POINTS, BLOCK_VISITORS = 4_000, 20_000
+ROUNDING = 1e-12         # relative; more than products of some hundred columns lose
 SLACK = 1e-6             # relative; distances to pivots come from products and are rounded
 
 
@@ -54,22 +55,32 @@ def to_pivots(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Exact distances, column by column, so that equal points give equal results."""
-    total = np.zeros((len(x), len(y)))
-    for j in range(x.shape[1]):
-        total += (x[:, j, None] - y[None, :, j]) ** 2
+    return paired_distances(x[:, None], y[None])
+
+
+def paired_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    total = np.zeros(np.broadcast_shapes(x.shape, y.shape)[:-1])
+    for j in range(x.shape[-1]):
+        total += (x[..., j] - y[..., j]) ** 2
     return np.sqrt(total)
 
 
 def _nearest_in_block(points: pd.DataFrame, rows: pd.DataFrame, cols: list[str], k: int) -> pd.DataFrame:
-    """For each row the points up to its k-th distance within the block."""
+    """For each row the points up to its k-th distance within the block, and any that rounding can't tell from them.
+
+    Products of matrices find these points; only their distances are computed
+    exactly, column by column, so that equal points give equal results."""
     y, labels, votes = points[cols].to_numpy(float), points["label"].to_numpy(), points["votes"].to_numpy()
+    lengths, k = (y ** 2).sum(1), min(k, len(y))
     found = []
     for at in range(0, len(rows), 256):
         part = rows.iloc[at:at + 256]
-        d = distances(part[cols].to_numpy(float), y)
-        last = np.partition(d, min(k, len(y)) - 1, axis=1)[:, min(k, len(y)) - 1]
-        i, j = np.nonzero(d <= last[:, None])
-        found.append(pd.DataFrame({"row": part["row"].to_numpy()[i], "label": labels[j], "votes": votes[j], "distance": d[i, j]}))
+        x = part[cols].to_numpy(float)
+        near = lengths - 2 * x @ y.T  # squared distances less the squared length of the row
+        rounding = ROUNDING * ((x ** 2).sum(1) + lengths.max())
+        last = np.partition(near, k - 1, axis=1)[:, k - 1] + rounding
+        i, j = np.nonzero(near <= last[:, None])
+        found.append(pd.DataFrame({"row": part["row"].to_numpy()[i], "label": labels[j], "votes": votes[j], "distance": paired_distances(x[i], y[j])}))
     return pd.concat(found)
 
 
