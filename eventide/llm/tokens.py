@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -15,10 +16,21 @@ from eventide.session import ship_package
 # Both vocabularies split text between a word and the white space after it.
 UNIT = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
 OTHER_SPACE = re.compile(r"[^\S \n]")
+# Both also split off marks that follow letters, as one piece (but not from an apostrophe on).
+PLAIN_WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
+RUNS = ("  ", "\n\n", " \n", "\n ")  # of white space
 CACHED_WORDS = 600_000
 SLICE_CHARS = 1_000_000
 
 
+def units(text: str) -> list[str]:
+    """Words with the white space before them. Where that is one character each,
+    cutting in front of it gives the same as the pattern, in much less time."""
+    if "\0" in text or any(run in text for run in RUNS):
+        return UNIT.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
 class WordCache:
     """Encoded words of a worker. When it is full, words that were not used
     since half of it was filled are dropped; frequent ones stay."""
@@ -32,7 +44,7 @@ class WordCache:
         """The joined ids of each text's words; new words are encoded together."""
         if len(self.recent) > self.limit // 2:
             self.older, self.recent = self.recent, {}
-        missing = set().union(*texts).difference(self.recent)
+        missing = set(filterfalse(self.recent.__contains__, chain.from_iterable(texts)))
         known = missing & self.older.keys()
         self.recent.update((w, self.older[w]) for w in known)
         new = list(missing - known)
@@ -48,17 +60,57 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.words = WordCache(self._ids, 2 * CACHED_WORDS)
+        self.words = WordCache(self._word_ids, 2 * CACHED_WORDS)
+        self.merge = self.tokenizer.model.tokenize
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.marks = lru_cache(maxsize=10_000)(self._piece_ids)
+        # Ids and spelling that white space before letters turns into.
+        self.starts = {"": (b"", ""), " ": (b"", self._spelling(" a")[:-1]), "\n": (self._ids(["\n"])[0], "")}
+        self.lowers = self._spelling("A") == "a"
+        self.letters = {c: self._spelling(chr(c)) for c in range(ord("À"), ord("ÿ") + 1)}
+
+    def _spelling(self, piece: str) -> str:
+        """A piece of text in the characters that the vocabulary is written in."""
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(piece) if normalizer else piece
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
+    def _piece_ids(self, piece: str) -> bytes:
+        return b"".join([self.id_bytes[t.id] for t in self.merge(piece)])
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Letters with marks after them, which most words are,
+        go straight to the vocabulary's merges; that takes a third of the time."""
+        found, others = [], []
+        known: dict[str, bytes] = {}  # many words differ in their marks only
+        for word in words:
+            if plain := PLAIN_WORD.fullmatch(word):
+                space, letters, marks = plain.groups()
+                if self.lowers:
+                    letters = letters.lower()
+                if not letters.isascii():
+                    letters = letters.translate(self.letters)
+                before, start = self.starts[space]
+                piece = start + letters
+                if piece not in known:
+                    known[piece] = self._piece_ids(piece)
+                found.append(before + known[piece] + (self.marks(marks) if marks else b""))
+            else:
+                others.append(len(found))
+                found.append(b"")
+        for at, ids in zip(others, self._ids([words[at] for at in others])):
+            found[at] = ids
+        return found
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(f.ids, "<u4").tobytes() for k in range(0, len(texts), 1000)
-                for f in self.tokenizer.encode_batch(texts[k:k + 1000], add_special_tokens=False)]
+                for f in self.tokenizer.encode_batch_fast(texts[k:k + 1000], add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text in order; about SLICE_CHARS characters are cut into words at a time."""
         for part in slices(texts):
             joining = [bool(OTHER_SPACE.search(t)) for t in part]  # rare white space may join across words
-            ids = self.words.encode([[] if j else UNIT.findall(t) for t, j in zip(part, joining)])
+            ids = self.words.encode([[] if j else units(t) for t, j in zip(part, joining)])
             yield from (self._ids([t])[0] if j else i for t, j, i in zip(part, joining, ids))
 
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from eventide.llm.packing import pack_documents
 from eventide.llm.token_files import Grammar, read_token_files, write_token_files
-from eventide.llm.tokens import WordEncoder
+from eventide.llm.tokens import UNIT, WordEncoder, units
 
 # Invented rows, odd on purpose.
 TEXTS = [None, "", " ", "\n\n", "word", "  two  spaces\n\n and lines \n", "tab\there  \n\nthere", "Ärger über ΣΑΣ İstanbul é é",
@@ -30,6 +30,24 @@ def test_words_encode_like_whole_texts(name):
         assert np.frombuffer(b"".join(encoder.encode([text])), "<u4").tolist() == want, text[:40]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_need_only_the_merges(name):
+    letters = [chr(c) for c in range(ord("A"), 256) if chr(c).isalpha() and chr(c) not in "ªµº"]
+    marks = [chr(c) for c in range(33, 65) if not chr(c).isdigit() and chr(c) != "'"]
+    words = [f"{space}{a}{b}word{mark}" for space in ("", " ", "\n") for a, b, mark in
+             zip(letters, letters[::-1], ["", "".join(marks), "...", *marks] * 9)]  # made-up words
+    want = [f.ids for f in Tokenizer.from_file(model(name)).encode_batch(words, add_special_tokens=False)]
+    with open(model(name), encoding="utf-8") as source:
+        encoder = WordEncoder(source.read())
+    encoder._ids = lambda texts: [pytest.fail(f"encoded as a whole: {t!r}") for t in texts]
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(words)] == want
+
+
+@pytest.mark.parametrize("text", ["a b\nc", " a b", "\na", "a ", "a\n", "a  b", "a \nb", "a\n\nb", "a\0 b", "", " "])
+def test_words_are_cut_like_the_pattern(text):
+    assert [u for u in units(text) if u] == UNIT.findall(text)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, "s") for i, t in enumerate(TEXTS * 3)] + [(7, "again", None), (7, "again", None)]
