@@ -26,6 +26,20 @@ BLOCK_SCHEMA = ("part int, block int, doc_ids array<long>, lengths binary, n_tok
                 "base long, lefts binary, rights binary, spans binary, symbols binary")
 
 
+def sorted_pairs(seq: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of neighbours in ascending order, each as one number, and their places.
+
+    Where pair and place fit into 64 bits together, they are sorted as one number,
+    which is several times faster than sorting places by their pairs."""
+    width, more = symbols.bit_length(), len(seq).bit_length()
+    pairs = seq[:-1] << np.uint64(width) | seq[1:]
+    if 2 * width + more > 64:
+        place = np.argsort(pairs)
+        return pairs[place], place
+    both = np.sort(pairs << np.uint64(more) | np.arange(len(pairs), dtype=np.uint64))
+    return both >> np.uint64(more), (both & np.uint64((1 << more) - 1)).astype(np.int64)
+
+
 @dataclass
 class Grammar:
     """Symbols below ``base`` are ids; ``base + k`` stands for lefts[k] rights[k]."""
@@ -45,26 +59,27 @@ class Grammar:
         seq, lefts, rights = ids.astype(np.uint64), [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         known = base
         while len(seq) > 1 and known - base < max_rules:
-            pairs = seq[:-1] << np.uint64(32) | seq[1:]
-            ordered = np.sort(pairs)
+            ordered, place = sorted_pairs(seq, known)
             starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
             counts = np.diff(np.append(starts, len(ordered)))
             often = np.flatnonzero(counts >= least)
             often = often[np.argsort(-counts[often], kind="stable")][:max_rules - (known - base)]
             if not len(often):
                 break
-            chosen = ordered[starts[often]]
-            by_pair = np.argsort(chosen)
-            place = np.minimum(np.searchsorted(chosen[by_pair], pairs), len(chosen) - 1)
-            rank = np.where(chosen[by_pair][place] == pairs, by_pair[place], len(chosen))
+            chosen = place[starts[often]]
+            by_pair = np.full(len(counts), len(chosen))
+            by_pair[often] = np.arange(len(chosen))
+            rank = np.empty(len(ordered), np.int64)
+            rank[place] = np.repeat(by_pair, counts)
+            left, right = seq[chosen], seq[chosen + 1]
             # Of overlapping pairs the more frequent one wins, of equal ones the first.
             before, after = np.append(len(chosen), rank[:-1]), np.append(rank[1:], len(chosen))
             at = np.flatnonzero((rank < len(chosen)) & (rank < before) & (rank <= after))
             used, symbol = np.unique(rank[at], return_inverse=True)
             seq[at] = known + symbol
             size, seq = len(seq), np.delete(seq, at + 1)
-            lefts.append(chosen[used] >> np.uint64(32))
-            rights.append(chosen[used] & np.uint64(0xFFFFFFFF))
+            lefts.append(left[used])
+            rights.append(right[used])
             known += len(used)
             if len(at) < gain * size:
                 break

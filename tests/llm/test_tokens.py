@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from eventide.llm.packing import pack_documents
-from eventide.llm.token_files import Grammar, read_token_files, write_token_files
+from eventide.llm.token_files import Grammar, read_token_files, sorted_pairs, write_token_files
 from eventide.llm.tokens import UNIT, WordEncoder, units
 
 # Invented rows, odd on purpose.
@@ -48,6 +48,15 @@ def test_words_are_cut_like_the_pattern(text):
     assert [u for u in units(text) if u] == UNIT.findall(text)
 
 
+@pytest.mark.parametrize("symbols", [300, 2**31])
+def test_pairs_are_sorted_with_their_places(symbols):
+    seq = np.random.default_rng(5).choice([0, 7, symbols - 1], 500).astype(np.uint64)
+    ordered, place = sorted_pairs(seq, symbols)
+    assert sorted(place.tolist()) == list(range(499)) and (ordered[1:] >= ordered[:-1]).all()
+    pairs = list(zip(seq[place].tolist(), seq[place + 1].tolist()))
+    assert pairs == sorted(pairs) and len(set(ordered.tolist())) == len(set(pairs))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, "s") for i, t in enumerate(TEXTS * 3)] + [(7, "again", None), (7, "again", None)]
