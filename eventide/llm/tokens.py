@@ -28,7 +28,8 @@ def units(text: str) -> list[str]:
     cutting in front of it gives the same as the pattern, in much less time."""
     if "\0" in text or any(run in text for run in RUNS):
         return UNIT.findall(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    return words if words[0] else words[1:]
 
 
 class WordCache:

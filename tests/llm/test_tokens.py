@@ -45,7 +45,7 @@ def test_plain_words_need_only_the_merges(name):
 
 @pytest.mark.parametrize("text", ["a b\nc", " a b", "\na", "a ", "a\n", "a  b", "a \nb", "a\n\nb", "a\0 b", "", " "])
 def test_words_are_cut_like_the_pattern(text):
-    assert [u for u in units(text) if u] == UNIT.findall(text)
+    assert units(text) == UNIT.findall(text)
 
 
 @pytest.mark.parametrize("symbols", [300, 2**31])
