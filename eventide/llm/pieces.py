@@ -24,6 +24,7 @@ from eventide.session import ship_package
 SPACE = "▁"  # stands for a blank in pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")  # no piece crosses words
 MERGED_WORDS = 16_000    # words merged together; their arrays fit the processor's cache
+CACHED_WORDS = 200_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -111,6 +112,19 @@ def load_vocabulary(file: str, folder: str | None = None) -> PieceVocabulary:
     return PieceVocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
 
 
+def encode_batches(batches: Iterator[pd.DataFrame], vocabulary: PieceVocabulary) -> Iterator[pd.DataFrame]:
+    """Ids of each text, a slice of a batch at a time, so that a worker never holds those of a whole batch."""
+    cache = WordCache(vocabulary.encode_words, CACHED_WORDS)
+    begin, end = (i.to_bytes(4, "little") for i in (vocabulary.bos, vocabulary.eos))
+    for batch in batches:
+        done = 0
+        for part in slices([t or "" for t in batch["text"]]):
+            words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in part]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[done:done + len(part)],
+                                "ids": [begin + ids + end for ids in cache.encode(words)]})
+            done += len(part)
+
+
 def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit binary) of every text.
 
@@ -122,15 +136,7 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = sent.value
-        cache = WordCache(table.encode_words)
-        begin, end = (i.to_bytes(4, "little") for i in (table.bos, table.eos))
-        for batch in batches:
-            done: list[bytes] = []
-            for part in slices([t or "" for t in batch["text"]]):
-                words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in part]
-                done += [begin + ids + end for ids in cache.encode(words)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": done})
+        return encode_batches(batches, sent.value)
 
     return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
 

@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from eventide.llm.merges import MergeTable
-from eventide.llm.pieces import decode_texts, encode_texts, load_vocabulary
+from eventide.llm.pieces import decode_texts, encode_batches, encode_texts, load_vocabulary
 
 MODEL = "piece_bpe_32k.model"
 # Made-up texts: blanks, bytes without a piece, marks of the model itself, long runs.
@@ -62,6 +63,14 @@ def test_ids_and_texts_equal_the_library(spark, vocabulary, library):
     assert got == sorted((n if n % 7 else -1, tuple(ids), library.decode(ids)) for n, ids in enumerate(wanted))
 
 
+def test_a_large_batch_is_returned_in_parts(vocabulary, library):
+    texts = [f"{n} and on " * 60_000 for n in range(4)]
+    parts = list(encode_batches(iter([pd.DataFrame({"doc_id": range(4), "text": texts})]), vocabulary))
+    assert [list(p["doc_id"]) for p in parts] == [[0], [1], [2], [3]]
+    for text, part in zip(texts, parts):
+        assert np.frombuffer(part["ids"].iloc[0], "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+
+
 def test_any_ids_decode_as_in_the_library(vocabulary, library):
     draw = random.Random(4)
     for _ in range(2000):
